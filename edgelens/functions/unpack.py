@@ -51,9 +51,14 @@ def array_prefix_pattern(depth: int = 6) -> str:
     return r"^\[\s*+(?:" + elem + r"(?:\s*+,\s*+" + elem + r")*+)?"
 
 
+# JSON whitespace plus vertical tab and form feed.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trimmed_text(value: Column) -> Column:
-    """UTF-8 text of a message value with surrounding whitespace removed."""
-    return F.regexp_replace(value.cast("string"), r"^\s+|\s+$", "")
+    """UTF-8 text of a message value with surrounding whitespace removed
+    (a character trim: it touches only the ends of the text)."""
+    return F.trim(value.cast("string"), F.lit(WHITESPACE))
 
 
 def record_texts(text: Column, depth: int = 6) -> Column:

@@ -29,6 +29,22 @@ def parse_record(text: Column) -> Column:
     return F.from_json(text, RECORD_SCHEMA, JSON_OPTIONS)
 
 
+def spread(messages: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread raw messages over at least ``min_tasks`` tasks before parsing.
+
+    Parsing is the CPU-heavy step. A landed table of few, large row groups
+    scans as a handful of tasks; hashing on (partition, offset), unique per
+    broker record, evens them out. A scan that already has enough tasks (any
+    large input) is left alone, so no shuffle is added at scale.
+    """
+    if messages.isStreaming:
+        return messages
+    want = min_tasks or messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= want:
+        return messages
+    return messages.repartition(want, "partition", "offset")
+
+
 def parse_records(messages: DataFrame, topic: str | None = CDN_TOPIC, depth: int = 6) -> DataFrame:
     """One row per access-log record of the given topic's messages.
 
@@ -37,7 +53,7 @@ def parse_records(messages: DataFrame, topic: str | None = CDN_TOPIC, depth: int
     Pass ``topic=None`` when the input is already one topic's messages.
     """
     src = topic_messages(messages, topic) if topic is not None else messages
-    src = src.select(
+    src = spread(src).select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("broker_ts"),
         trimmed_text(F.col("value")).alias("_text"),
