@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgelens.functions import labels, paths
 from edgelens.functions.unpack import record_texts, trimmed_text
@@ -24,9 +25,23 @@ POSITION_COLUMNS = ["topic", "partition", "offset", "record_index"]
 RECORDS_OUTPUT = RECORD_COLUMNS + ["topic", "partition", "offset", "record_index", "exec_dt"]
 
 
-def parse_record(text: Column) -> Column:
-    """Record JSON text -> struct of the 22 declared fields (never inferred)."""
-    return F.from_json(text, RECORD_SCHEMA, JSON_OPTIONS)
+# Fields the quality job reads; parsing only these skips building the rest.
+QUALITY_FIELDS = ["rewritten_path", "write_time", "status_code", "timestamp", "pop"]
+
+
+def record_schema(fields: list[str] | None = None) -> T.StructType:
+    """The declared record schema, or the declared types of a subset of it."""
+    if fields is None:
+        return RECORD_SCHEMA
+    unknown = set(fields) - set(RECORD_COLUMNS)
+    if unknown:
+        raise ValueError(f"not declared record fields: {sorted(unknown)}")
+    return T.StructType([f for f in RECORD_SCHEMA.fields if f.name in fields])
+
+
+def parse_record(text: Column, fields: list[str] | None = None) -> Column:
+    """Record JSON text -> struct of the declared fields (never inferred)."""
+    return F.from_json(text, record_schema(fields), JSON_OPTIONS)
 
 
 def spread(messages: DataFrame, min_tasks: int | None = None) -> DataFrame:
@@ -45,12 +60,15 @@ def spread(messages: DataFrame, min_tasks: int | None = None) -> DataFrame:
     return messages.repartition(want, "partition", "offset")
 
 
-def parse_records(messages: DataFrame, topic: str | None = CDN_TOPIC, depth: int = 6) -> DataFrame:
+def parse_records(
+    messages: DataFrame, topic: str | None = CDN_TOPIC, depth: int = 6, fields: list[str] | None = None
+) -> DataFrame:
     """One row per access-log record of the given topic's messages.
 
     Columns: the 22 record fields, topic, partition, offset, record_index,
     broker_ts (the message's broker time) and exec_dt (its UTC hour label).
-    Pass ``topic=None`` when the input is already one topic's messages.
+    Pass ``topic=None`` when the input is already one topic's messages, and
+    ``fields`` to parse only some declared fields (the others are then absent).
     """
     src = topic_messages(messages, topic) if topic is not None else messages
     src = spread(src).select(
@@ -62,11 +80,12 @@ def parse_records(messages: DataFrame, topic: str | None = CDN_TOPIC, depth: int
     # optimizer cannot copy the JSON parse into every field reference.
     parsed = F.transform(
         record_texts(F.col("_text"), depth),
-        lambda t, i: F.struct(i.alias("record_index"), parse_record(t).alias("_r")),
+        lambda t, i: F.struct(i.alias("record_index"), parse_record(t, fields).alias("_r")),
     )
     rows = src.select("topic", "partition", "offset", "broker_ts", F.inline(parsed))
+    kept = [c for c in RECORD_COLUMNS if fields is None or c in fields]
     return rows.select(
-        *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS],
+        *[F.col("_r")[c].alias(c) for c in kept],
         "topic", "partition", "offset", "record_index", "broker_ts",
         labels.hour_label(F.col("broker_ts")).alias("exec_dt"),
     )

@@ -82,7 +82,8 @@ def cdn_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_from_messages(messages: DataFrame, **params) -> DataFrame:
     """Flagship plan: unpack and parse, normalize, drop malformed, aggregate."""
-    usable = records.drop_malformed(records.with_normalized(records.parse_records(messages)))
+    parsed = records.parse_records(messages, fields=records.QUALITY_FIELDS)
+    usable = records.drop_malformed(records.with_normalized(parsed))
     return quality.quality_aggregate(usable, **params)
 
 
