@@ -55,42 +55,102 @@ def playback_logs(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _order_key(ts_col: str = "ts"):
-    return F.struct(F.col(ts_col), F.col("partition"), F.col("offset"), F.col("record_index"))
+NOT_A_SEGMENT = -1
+
+
+def play_segments(logs: DataFrame) -> DataFrame:
+    """One row per (session_id, video_id, seg_key) over attempt records.
+
+    seg_key is the segment number of a qualifying request, or -1 for any other
+    request of the pair. This single aggregation carries everything the play
+    and segment KPIs need, so the messages are parsed once even when a job
+    needs both per-play facts and per-segment arrivals.
+    """
+    q = F.col("qualifies")
+    order = ["ts", "partition", "offset", "record_index"]
+    return logs.where(F.col("is_attempt")).groupBy(
+        "session_id", "video_id", F.when(q, F.col("seg_no")).otherwise(F.lit(NOT_A_SEGMENT)).alias("seg_key")
+    ).agg(
+        F.min("req_ms").alias("min_req_ms"),
+        F.min(F.when(q, F.col("arrival_ms"))).alias("arrival_ms"),
+        F.min(F.struct(*order, "owner_id")).alias("first_any"),
+        F.min(F.when(q, F.struct(*order, "owner_id", "pop", "client_ip", "user_agent"))).alias("first_q"),
+    )
 
 
 def play_attempts(logs: DataFrame) -> DataFrame:
-    """One row per attempt with its play facts.
+    """One row per attempt with its play facts, in one aggregation.
 
     Columns: session_id, video_id, is_play, start (ts of the earliest
     qualifying request), first_request_ms (any request), the earliest
     record's owner_id and ts, and the earliest qualifying request's owner_id,
-    pop, client_ip and user_agent.
+    pop, client_ip and user_agent (ties broken by source position).
     """
     q = F.col("qualifies")
-    first_q = F.min_by(
-        F.when(q, F.struct("owner_id", "pop", "client_ip", "user_agent")),
-        F.when(q, _order_key()),
-    )
-    first_any = F.min_by(F.struct("owner_id", "ts"), _order_key())
+    order = ["ts", "partition", "offset", "record_index"]
     agg = logs.where(F.col("is_attempt")).groupBy("session_id", "video_id").agg(
         F.max(q).alias("is_play"),
-        F.min(F.when(q, F.col("ts"))).alias("start"),
         F.min("req_ms").alias("first_request_ms"),
-        first_any.alias("_any"),
-        first_q.alias("_q"),
+        F.min(F.struct(*order, "owner_id")).alias("_any"),
+        F.min(F.when(q, F.struct(*order, "owner_id", "pop", "client_ip", "user_agent"))).alias("_q"),
     )
+    return _attempt_columns(agg)
+
+
+def _attempt_columns(agg: DataFrame, *extra: str) -> DataFrame:
     return agg.select(
-        "session_id", "video_id", "is_play", "start", "first_request_ms",
+        "session_id", "video_id", "is_play",
+        F.col("_q.ts").alias("start"),
+        "first_request_ms",
         F.col("_any.owner_id").alias("attempt_owner_id"),
         F.col("_any.ts").alias("attempt_ts"),
         F.col("_q.owner_id").alias("owner_id"),
         F.col("_q.pop").alias("pop"),
         F.col("_q.client_ip").alias("client_ip"),
         F.col("_q.user_agent").alias("user_agent"),
+        *extra,
     )
 
 
+def play_summary(segments: DataFrame, n: int = 1, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Per play, in one pass over :func:`play_segments`: the attempt facts
+    plus segments, start-up time (n-th smallest segment's arrival minus the
+    first request) and buffering (stall_ms, stall_count).
+
+    Buffering: in segment order, lag_i = (a_i - a_0) - (s_i - s_0) x segment
+    length; stall_ms is the largest lag and stall_count the number of lags
+    after the first that exceed every earlier one.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    is_seg = F.col("seg_key") != NOT_A_SEGMENT
+    w = Window.partitionBy("session_id", "video_id").orderBy("seg_key")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    a0 = F.first(F.when(is_seg, F.col("arrival_ms")), ignorenulls=True).over(running)
+    s0 = F.first(F.when(is_seg, F.col("seg_key")), ignorenulls=True).over(running)
+    lag = F.when(is_seg, (F.col("arrival_ms") - a0) - (F.col("seg_key") - s0) * (segment_seconds * 1000))
+    marked = (
+        segments.withColumn("_rank", F.sum(is_seg.cast("int")).over(running))
+        .withColumn("_lag", lag)
+        .withColumn("_new_high", F.coalesce(F.col("_lag") > F.max("_lag").over(before), F.lit(False)))
+    )
+    agg = marked.groupBy("session_id", "video_id").agg(
+        F.max(is_seg).alias("is_play"),
+        F.min("min_req_ms").alias("first_request_ms"),
+        F.min("first_any").alias("_any"),
+        F.min("first_q").alias("_q"),
+        F.count_if(is_seg).alias("segments"),
+        F.max(F.when(is_seg & (F.col("_rank") == n), F.col("arrival_ms"))).alias("_nth_arrival"),
+        F.max("_lag").cast("bigint").alias("stall_ms"),
+        F.count_if(F.col("_new_high")).alias("stall_count"),
+    )
+    return _attempt_columns(
+        agg.withColumn("startup_ms", F.col("_nth_arrival") - F.col("first_request_ms")),
+        "segments", "startup_ms", "stall_ms", "stall_count",
+    ).where(F.col("is_play"))
+
+
 def plays(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("is_play"))
 
@@ -153,50 +213,16 @@ def device_breakdown(play_rows: DataFrame, rules: DataFrame) -> DataFrame:
     return typed.groupBy("os", "browser", "player").agg(F.count(F.lit(1)).alias("views"))
 
 
-def segment_arrivals(logs: DataFrame) -> DataFrame:
-    """One row per (play, segment number) with its arrival time."""
-    return logs.where(F.col("qualifies")).groupBy("session_id", "video_id", "seg_no").agg(
-        F.min("arrival_ms").alias("arrival_ms")
-    )
+def startup_time(summary: DataFrame) -> DataFrame:
+    return summary.select("session_id", "video_id", "segments", "first_request_ms", "startup_ms")
 
 
-def startup_time(attempts: DataFrame, arrivals: DataFrame, n: int = 1) -> DataFrame:
-    """Per play: distinct segments, first request time, and the n-th smallest
-    segment's arrival minus the first request (null with fewer segments)."""
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    w = Window.partitionBy("session_id", "video_id").orderBy("seg_no")
-    per_play = arrivals.withColumn("_rn", F.row_number().over(w)).groupBy("session_id", "video_id").agg(
-        F.count(F.lit(1)).alias("segments"),
-        F.max(F.when(F.col("_rn") == n, F.col("arrival_ms"))).alias("_nth_arrival"),
-    )
-    joined = plays(attempts).join(per_play, ["session_id", "video_id"])
-    return joined.select(
-        "session_id", "video_id", "segments", "first_request_ms",
-        (F.col("_nth_arrival") - F.col("first_request_ms")).alias("startup_ms"),
-        "pop",
-    )
-
-
-def buffering(arrivals: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Per play: lag_i = (a_i - a_0) - (s_i - s_0) x segment length; stall_ms
-    is the largest lag and stall_count the number of new highs after s_0."""
-    play = Window.partitionBy("session_id", "video_id").orderBy("seg_no")
-    lag = (F.col("arrival_ms") - F.first("arrival_ms").over(play)) - (
-        F.col("seg_no") - F.first("seg_no").over(play)
-    ) * (segment_seconds * 1000)
-    with_lag = arrivals.withColumn("_lag", lag)
-    prev_max = F.max("_lag").over(play.rowsBetween(Window.unboundedPreceding, -1))
-    marked = with_lag.withColumn("_new_high", F.coalesce(F.col("_lag") > prev_max, F.lit(False)))
-    return marked.groupBy("session_id", "video_id").agg(
-        F.count(F.lit(1)).alias("segments"),
-        F.max("_lag").cast("bigint").alias("stall_ms"),
-        F.count_if(F.col("_new_high")).alias("stall_count"),
-    )
+def buffering(summary: DataFrame) -> DataFrame:
+    return summary.select("session_id", "video_id", "segments", "stall_ms", "stall_count")
 
 
-def watch_time(startup: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    agg = startup.groupBy("video_id").agg(
+def watch_time(summary: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    agg = summary.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("plays"), F.sum("segments").cast("bigint").alias("segments")
     )
     return agg.withColumn("watch_seconds", (F.col("segments") * segment_seconds).cast("bigint"))
@@ -206,8 +232,8 @@ def _play_hour(ms_col: str = "first_request_ms"):
     return labels.floor_hour(F.timestamp_millis(F.col(ms_col)))
 
 
-def startup_time_percentiles(startup: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    rows = startup.where(F.col("startup_ms").isNotNull())
+def startup_time_percentiles(summary: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    rows = summary.where(F.col("startup_ms").isNotNull())
     agg = rows.groupBy(_play_hour().alias("hour"), "pop").agg(
         F.count(F.lit(1)).alias("plays"),
         F.percentile_approx("startup_ms", [0.5, 0.9], accuracy).alias("_p"),
@@ -215,10 +241,8 @@ def startup_time_percentiles(startup: DataFrame, accuracy: int = PERCENTILE_ACCU
     return agg.select("hour", "pop", "plays", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p90_ms"))
 
 
-def rebuffering_by_pop(buffer_rows: DataFrame, attempts: DataFrame) -> DataFrame:
-    info = plays(attempts).select("session_id", "video_id", "pop", "first_request_ms")
-    joined = buffer_rows.join(info, ["session_id", "video_id"])
-    agg = joined.groupBy(_play_hour().alias("hour"), "pop").agg(
+def rebuffering_by_pop(summary: DataFrame) -> DataFrame:
+    agg = summary.groupBy(_play_hour().alias("hour"), "pop").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_if(F.col("stall_count") > 0).alias("stalled_plays"),
         F.avg("stall_ms").alias("avg_stall_ms"),

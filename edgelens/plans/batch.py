@@ -331,6 +331,10 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.play_attempts(_logs(spark, data_dir))
 
 
+def _summary(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    return kpis.play_summary(kpis.play_segments(_logs(spark, data_dir)), n)
+
+
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.views(kpis.plays(_attempts(spark, data_dir)))
 
@@ -361,38 +365,32 @@ def viewers_per_minute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _setup(spark, data_dir)
-    return kpis.geo_popularity(kpis.plays(kpis.play_attempts(kpis.playback_logs(records.parse_records(t.messages())))), t.ip_ranges())
+    return kpis.geo_popularity(kpis.plays(_attempts(spark, data_dir)), t.ip_ranges())
 
 
 def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _setup(spark, data_dir)
-    return kpis.device_breakdown(kpis.plays(kpis.play_attempts(kpis.playback_logs(records.parse_records(t.messages())))), t.device_rules())
-
-
-def _startup(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    logs = _logs(spark, data_dir)
-    return kpis.startup_time(kpis.play_attempts(logs), kpis.segment_arrivals(logs), n)
+    return kpis.device_breakdown(kpis.plays(_attempts(spark, data_dir)), t.device_rules())
 
 
 def startup_time(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    return _startup(spark, data_dir, n).drop("pop")
+    return kpis.startup_time(_summary(spark, data_dir, n))
 
 
 def startup_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.startup_time_percentiles(_startup(spark, data_dir))
+    return kpis.startup_time_percentiles(_summary(spark, data_dir))
 
 
 def watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.watch_time(_startup(spark, data_dir))
+    return kpis.watch_time(_summary(spark, data_dir))
 
 
 def buffering(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.buffering(kpis.segment_arrivals(_logs(spark, data_dir)))
+    return kpis.buffering(_summary(spark, data_dir))
 
 
 def rebuffering_by_pop(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = _logs(spark, data_dir)
-    return kpis.rebuffering_by_pop(kpis.buffering(kpis.segment_arrivals(logs)), kpis.play_attempts(logs))
+    return kpis.rebuffering_by_pop(_summary(spark, data_dir))
 
 
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,5 +125,5 @@ def test_validation_partitions_records(spark, sf):
 
 def test_flagship_parses_each_record_once(spark, sf):
     plan = batch.cdn_quality_frame(spark, sf)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(StructField(bytes_out") == 1
+    assert plan.count("from_json(StructField(") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
