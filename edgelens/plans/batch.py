@@ -245,7 +245,7 @@ def owner_directory_current(spark: SparkSession, data_dir: str, output_root: str
     t = _setup(spark, data_dir)
     path = _out(spark, output_root, "owner_directory_current")
     current = enrich.upsert_directory(None, t.owner_directory())
-    current.write.mode("overwrite").parquet(path)
+    current.write.parquet(path)
     return spark.read.schema(t.owner_directory().schema).parquet(path)
 
 

@@ -184,3 +184,16 @@ def test_lookup_cache_eviction_and_expiry(spark):
     assert [s[1:] for s in stats] == [(3, 0, 3, 2), (1, 0, 1, 0), (1, 0, 1, 0), (1, 0, 1, 1)]
     cache = {r["key"]: r for r in lookup_cache.lookup_cache(msgs, norm, src, 60, 3).collect()}
     assert set(cache) == {"e"} and cache["e"]["failed"] and cache["e"]["value"] == "key_not_exists"
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_geo_paths_agree(spark, request, which):
+    from edgelens.operators import records
+    from edgelens.sources.tables import Tables
+
+    d = request.getfixturevalue(which)
+    t = Tables(spark, d)
+    recs = records.cdn_records(records.parse_records(t.messages())).select("partition", "offset", "record_index", "client_ip")
+    broadcast = enrich.geo_enrich(recs, t.ip_ranges())
+    distinct_ips = enrich.geo_enrich(recs, t.ip_ranges(), max_broadcast_rows=0, salt=5)
+    assert bag(broadcast.collect()) == bag(distinct_ips.collect())
