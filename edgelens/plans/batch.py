@@ -103,9 +103,13 @@ def cdn_quality_hour_rewrite(
     spark: SparkSession, data_dir: str, hour: str, table_path: str
 ) -> DataFrame:
     """Recompute exec_dt ``hour`` over the whole input and replace only that
-    partition of the table at ``table_path``. Rerunning gives the same table."""
+    partition of the table at ``table_path`` (an hour with no rows leaves the
+    partition empty). Other partitions are untouched; rerunning gives the
+    same table."""
+    if not hour.isdigit() or len(hour) != 10:
+        raise ValueError(f"hour must be a yyyyMMddHH label, got {hour!r}")
     fresh = cdn_quality_frame(spark, data_dir).where(F.col("exec_dt") == F.lit(hour))
-    sinks.overwrite_partition(fresh, table_path, "exec_dt")
+    sinks.replace_partition(spark, fresh, table_path, QUALITY_SCHEMA, "exec_dt", hour)
     return sinks.read_partitioned(spark, table_path, QUALITY_SCHEMA, QUALITY_COLUMNS).where(
         F.col("exec_dt") == F.lit(hour)
     )

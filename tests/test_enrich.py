@@ -197,3 +197,26 @@ def test_geo_paths_agree(spark, request, which):
     broadcast = enrich.geo_enrich(recs, t.ip_ranges())
     distinct_ips = enrich.geo_enrich(recs, t.ip_ranges(), max_broadcast_rows=0, salt=5)
     assert bag(broadcast.collect()) == bag(distinct_ips.collect())
+
+
+def test_cache_step_replay_equals_closed_form(spark, sf):
+    """Run the per-batch cache step minute by minute and compare with the
+    closed-form cache table."""
+    from edgelens.operators import lookup_cache, records
+    from edgelens.sources.tables import Tables
+
+    t = Tables(spark, sf)
+    all_msgs = t.messages().where(F.col("topic") == "cdnlogs")
+    # The replay runs one step per minute, so it covers the first 40 batches.
+    minutes = sorted(r[0] for r in lookup_cache.batch_minutes(all_msgs).select("minute").collect())[:40]
+    msgs = all_msgs.where(F.date_trunc("minute", "timestamp") <= F.lit(minutes[-1]))
+    normalized = records.with_normalized(records.parse_records(msgs, topic=None))
+    current = enrich.directory_current(t.owner_directory())
+    reqs = lookup_cache.owner_requests(normalized).cache()
+    cache = None
+    for m in minutes:
+        keys = reqs.where(F.col("minute") == m).select("key")
+        cache, _ = lookup_cache.cache_step(cache, keys, current, m)
+        cache = spark.createDataFrame(cache.collect(), "key string, value string, failed boolean, last_access timestamp")
+    closed = lookup_cache.lookup_cache(msgs, normalized, current)
+    assert bag(cache.collect()) == bag(closed.collect())

@@ -151,3 +151,14 @@ def test_backfill_replays_lines(spark, sf):
     exp = oracles.quality(recs)
     got = {(r["window_start"].replace(tzinfo=oracles.UTC), r["owner_id"], r["pop"]): r["total"] for r in out.collect()}
     assert got == {k: v["total"] for k, v in exp.items()}
+
+
+def test_hour_rewrite_empties_an_hour_without_rows(spark, sf, tmp_path):
+    root = str(tmp_path)
+    full = batch.cdn_quality(spark, sf, output_root=root)
+    before = bag(full.collect())
+    table = f"{root}/cdn_quality"
+    out = batch.cdn_quality_hour_rewrite(spark, sf, "2030010100", table)
+    assert out.count() == 0
+    after = bag(spark.read.schema(batch.QUALITY_SCHEMA).parquet(table).select(*full.columns).collect())
+    assert after == before

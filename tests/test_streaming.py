@@ -28,14 +28,15 @@ ARROW_SCHEMA = pa.schema([
 ])
 
 
-def _write_batches(spark, folder, batches, topic="cdnlogs"):
+def _write_batches(spark, folder, batches, topic="cdnlogs", broker_minutes=None):
     """Each batch becomes one Parquet file; modification times follow batch order."""
     offset = 0
     for i, values in enumerate(batches):
         rows = []
+        minute = broker_minutes[i] if broker_minutes else 30
         for v in values:
             rows.append({"key": None, "value": v.encode(), "topic": topic, "partition": 0, "offset": offset,
-                         "timestamp": dt.datetime(2025, 6, 14, 0, 30, tzinfo=UTC), "timestampType": 0})
+                         "timestamp": T0 + dt.timedelta(minutes=minute, seconds=7), "timestampType": 0})
             offset += 1
         path = os.path.join(folder, f"batch-{i:03d}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema=ARROW_SCHEMA), path)
@@ -100,3 +101,24 @@ def test_session_stream_times_out_and_frees_state(spark, tmp_path):
     # Only the pending id keeps state; written sessions left it.
     state_rows = [p for p in q.recentProgress if p["stateOperators"]]
     assert state_rows[-1]["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_lookup_cache_stream_keeps_bounded_table(spark, tmp_path):
+    from edgelens.streaming import lookup
+
+    other = "f" * 32
+    src_dir = tmp_path / "in"
+    src_dir.mkdir()
+    rec = lambda owner, minute: json.dumps({**_cdn(_ts(minute)), "rewritten_path": f"/1/o/slices/abc/{owner}/{VIDEO}/P0000000A.ts"})
+    _write_batches(spark, str(src_dir), [[rec(OWNER, 0), rec(other, 0)], [rec(OWNER, 1)], [rec(OWNER, 90)]],
+                   broker_minutes=[0, 1, 90])
+    # Made-up directory: one known owner.
+    current = spark.createDataFrame([(OWNER, "Known Owner")], "owner_id string, owner_name string")
+    root = str(tmp_path / "cache")
+    q = lookup.start_lookup_cache_stream(parquet_stream(spark, str(src_dir), 1), current, root, str(tmp_path / "ck"))
+    q.awaitTermination()
+    cache = {r["key"]: r for r in lookup.read_cache(spark, root).collect()}
+    assert set(cache) == {OWNER}  # the failed key expired after an hour idle
+    assert cache[OWNER]["value"] == "Known Owner" and not cache[OWNER]["failed"]
+    stats = sorted(tuple(r)[1:] for r in spark.read.parquet(f"{root}/stats").drop("batch_id").collect())
+    assert sorted(stats) == sorted([(2, 0, 2, 1), (1, 1, 0, 0), (1, 0, 1, 0)])
