@@ -29,17 +29,24 @@ def kafka_stream(
     topics: Sequence[str],
     max_offsets_per_trigger: int = 10_000,
     starting_offsets: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Subscribe to topics with a cap on records per trigger."""
-    return (
+    """Subscribe to topics with a cap on records per trigger.
+
+    ``min_partitions`` splits each trigger's offset ranges into at least that
+    many tasks, so parsing is not limited to one task per Kafka partition.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", ",".join(topics))
         .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "false")
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -220,3 +220,17 @@ def test_cache_step_replay_equals_closed_form(spark, sf):
         cache = spark.createDataFrame(cache.collect(), "key string, value string, failed boolean, last_access timestamp")
     closed = lookup_cache.lookup_cache(msgs, normalized, current)
     assert bag(cache.collect()) == bag(closed.collect())
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    # Made-up skewed input: one key holds every probe row.
+    left = spark.range(3000).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
+    build = spark.createDataFrame([("hot", 1)], "k string, w int")
+    out = salted_join(left, build, ["k"], "inner", 6)
+    assert out.count() == 3000
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "__edgelens_salt_l" in plan and "__edgelens_salt_r" in plan
+    from edgelens.operators.joins import SALT_LEFT
+
+    salted = left.withColumn(SALT_LEFT, F.pmod(F.xxhash64("k", "v"), F.lit(6)))
+    assert salted.select(SALT_LEFT).distinct().count() == 6

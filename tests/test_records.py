@@ -35,6 +35,8 @@ def _messages(spark, values, topic="cdnlogs"):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
+# Made-up messages, several of them deliberately broken (cut off, a key
+# missing its quote, stray braces, wrong JSON types).
 CASES = [
     json.dumps(REC1),
     json.dumps([json.dumps(REC1), json.dumps(REC2)]),

@@ -109,7 +109,10 @@ def test_lookup_cache_stream_keeps_bounded_table(spark, tmp_path):
     other = "f" * 32
     src_dir = tmp_path / "in"
     src_dir.mkdir()
-    rec = lambda owner, minute: json.dumps({**_cdn(_ts(minute)), "rewritten_path": f"/1/o/slices/abc/{owner}/{VIDEO}/P0000000A.ts"})
+
+    def rec(owner, minute):
+        return json.dumps({**_cdn(_ts(minute)), "rewritten_path": f"/1/o/slices/abc/{owner}/{VIDEO}/P0000000A.ts"})
+
     _write_batches(spark, str(src_dir), [[rec(OWNER, 0), rec(other, 0)], [rec(OWNER, 1)], [rec(OWNER, 90)]],
                    broker_minutes=[0, 1, 90])
     # Made-up directory: one known owner.
