@@ -24,17 +24,26 @@ from pyspark.sql import functions as F
 
 from edgelens.functions.bind import let
 
-# A JSON string literal, escapes included.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+def _string(possessive: bool) -> str:
+    """A JSON string literal, escapes included."""
+    p = "+" if possessive else ""
+    return r'"(?:[^"\\]+' + p + r'|\\.)*' + p + '"'
 
 
-def object_pattern(depth: int = 6) -> str:
-    """Regex for one balanced JSON object, nested at most ``depth`` levels."""
+def object_pattern(depth: int = 6, possessive: bool = True) -> str:
+    """Regex for one balanced JSON object, nested at most ``depth`` levels.
+
+    The grammar is unambiguous, so the possessive form (for backtracking
+    engines, linear time) and the plain form (for automaton engines) match
+    the same text.
+    """
     if depth < 1:
         raise ValueError("depth must be at least 1")
-    inner = r'\{(?:[^{}"]++|' + _STRING + r')*+\}'
+    p = "+" if possessive else ""
+    s = _string(possessive)
+    inner = r'\{(?:[^{}"]+' + p + "|" + s + r')*' + p + r'\}'
     for _ in range(depth - 1):
-        inner = r'\{(?:[^{}"]++|' + _STRING + "|" + inner + r')*+\}'
+        inner = r'\{(?:[^{}"]+' + p + "|" + s + "|" + inner + r')*' + p + r'\}'
     return inner
 
 
@@ -44,11 +53,12 @@ def top_level_objects_pattern(depth: int = 6) -> str:
     return r"\G[^{]*+(" + object_pattern(depth) + ")"
 
 
-def array_prefix_pattern(depth: int = 6) -> str:
+def array_prefix_pattern(depth: int = 6, possessive: bool = True) -> str:
     """The opening bracket plus every element complete before a cut."""
-    scalar = r'[^\s,\[\]{}"]++'
-    elem = "(?:" + _STRING + "|" + object_pattern(depth) + "|" + scalar + ")"
-    return r"^\[\s*+(?:" + elem + r"(?:\s*+,\s*+" + elem + r")*+)?"
+    p = "+" if possessive else ""
+    scalar = r'[^\s,\[\]{}"]+' + p
+    elem = "(?:" + _string(possessive) + "|" + object_pattern(depth, possessive) + "|" + scalar + ")"
+    return r"^\[\s*" + p + "(?:" + elem + r"(?:\s*" + p + r",\s*" + p + elem + r")*" + p + ")?"
 
 
 # JSON whitespace plus vertical tab and form feed.

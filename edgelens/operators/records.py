@@ -133,3 +133,98 @@ def record_validation(parsed: DataFrame) -> DataFrame:
         parsed.select(*POSITION_COLUMNS, "exec_dt", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# --- the same rules stated in SQL (DuckDB dialect), as an independent check -----
+
+def _sql_text(pattern: str) -> str:
+    return "'" + pattern.replace("'", "''") + "'"
+
+
+def _records_sql(depth: int = 6) -> str:
+    from edgelens.functions.unpack import array_prefix_pattern, object_pattern
+
+    obj = object_pattern(depth, possessive=False)
+    fields = []
+    for f in RECORD_SCHEMA.fields:
+        path = f"'$.{f.name}'"
+        kind = f.dataType.simpleString()
+        if kind == "bigint":
+            expr = (f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') "
+                    f"THEN TRY_CAST(json_extract_string(j, {path}) AS BIGINT) END")
+        elif kind == "double":
+            expr = (f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                    f"THEN TRY_CAST(json_extract_string(j, {path}) AS DOUBLE) END")
+        else:
+            expr = f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) END"
+        fields.append(f"{expr} AS \"{f.name}\"")
+    return f"""
+WITH m AS (
+  SELECT topic, "partition", "offset", "timestamp" AS broker_ts,
+         trim(decode(value), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t
+  FROM log_messages WHERE topic = 'cdnlogs'
+), found AS (
+  SELECT *,
+    CASE
+      WHEN starts_with(t, '[') THEN list_transform(
+        coalesce(
+          CASE WHEN json_valid(t) THEN TRY_CAST(t AS JSON[]) END,
+          TRY_CAST(regexp_extract(t, {_sql_text(array_prefix_pattern(depth, possessive=False))}, 0) || ']' AS JSON[]),
+          []),
+        lambda e: CASE json_type(e) WHEN 'VARCHAR' THEN json_extract_string(e, '$')
+                               WHEN 'OBJECT' THEN CAST(e AS VARCHAR) END)
+      ELSE regexp_extract_all(regexp_extract(t, {_sql_text('^((?:[^{]*' + obj + ')*)')}, 1), {_sql_text(obj)}, 0)
+    END AS texts
+  FROM m
+), items AS (
+  SELECT topic, "partition", "offset", broker_ts,
+    CASE WHEN len(coalesce(texts, [])) > 0 THEN texts
+         WHEN t IS NULL OR contains(t, '}}') THEN [NULL::VARCHAR]
+         ELSE []::VARCHAR[] END AS texts
+  FROM found
+), recs AS (
+  SELECT topic, "partition", "offset", broker_ts,
+         unnest(texts) AS r, unnest(range(len(texts))) AS record_index
+  FROM items
+), typed AS (
+  SELECT *, CASE WHEN json_valid(r) AND json_type(r) = 'OBJECT' THEN r END AS j FROM recs
+)
+SELECT {", ".join(fields)},
+       topic, "partition", "offset", CAST(record_index AS INTEGER) AS record_index,
+       strftime(timezone('UTC', broker_ts), '%Y%m%d%H') AS exec_dt, broker_ts
+FROM typed
+"""
+
+
+CDN_RECORDS_SQL = _records_sql()
+
+# Normalized requests over the records above (view-free: the records query is
+# inlined), with broker_ts kept for the derived reports.
+CDN_NORMALIZED_BASE_SQL = f"""
+SELECT *,
+       strftime(timezone('UTC', ts), '%Y%m%d%H%M') AS dt,
+       coalesce(regexp_extract(regexp_extract(rewritten_path, '(?s)/slices(.*?)(?:/slices|$)', 1),
+                               '/([0-9a-fA-F]{{32}})/([0-9a-fA-F]{{32}})/', 1), '') AS owner_id
+FROM (
+  SELECT *, CASE WHEN "timestamp" >= 0 AND "timestamp" < {labels.MAX_EPOCH_SECONDS}
+                 THEN to_timestamp(floor("timestamp")) END AS ts
+  FROM ({CDN_RECORDS_SQL})
+)
+"""
+
+CDN_NORMALIZED_SQL = f"""
+SELECT exec_dt, dt, ts, owner_id, pop, status_code, write_time FROM ({CDN_NORMALIZED_BASE_SQL})
+"""
+
+CDN_RECORD_VALIDATION_SQL = f"""
+SELECT topic, "partition", "offset", record_index, exec_dt, reason FROM (
+  SELECT *, CASE WHEN {" AND ".join(f'"{c}" IS NULL' for c in RECORD_COLUMNS)} THEN 'unparsed'
+                 WHEN status_code IS NULL THEN 'no_status'
+                 WHEN ts IS NULL THEN 'no_time' END AS reason
+  FROM ({CDN_NORMALIZED_BASE_SQL})
+) WHERE reason IS NOT NULL
+"""
+
+CDN_RECORDS_OUTPUT_SQL = f"""
+SELECT {", ".join(f'"{c}"' for c in RECORDS_OUTPUT)} FROM ({CDN_RECORDS_SQL})
+"""

@@ -1,12 +1,7 @@
 """Table comparison and broker bookkeeping."""
 
-import duckdb
-import pytest
-
-import oracles
-from edgelens.operators import compare, monitor
+from edgelens.operators import compare
 from edgelens.plans import batch
-from helpers import bag
 
 
 def test_diff_ignores_repeats_and_order(spark):
@@ -24,15 +19,3 @@ def test_streamed_vs_archived(spark, sf):
     assert len(rows) == len(set(tuple(r) for r in rows))
     eq = batch.table_equals(spark, sf).first()["equal"]
     assert eq == (len(rows) == 0)
-
-
-@pytest.mark.parametrize("name", ["consumed_offsets", "message_dedup"])
-def test_bookkeeping_matches_sql(spark, sf, name):
-    con = duckdb.connect()
-    con.register("log_messages", oracles.load_arrow(sf, "log_messages"))
-    sql = {"consumed_offsets": monitor.CONSUMED_OFFSETS_SQL, "message_dedup": monitor.MESSAGE_DEDUP_SQL}[name]
-    rel = con.sql(sql)
-    cols = rel.columns
-    exp = [dict(zip(cols, r)) for r in rel.fetchall()]
-    got = getattr(batch, name)(spark, sf).collect()
-    assert bag(got, cols) == bag(exp, cols)

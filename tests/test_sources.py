@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from edgelens.operators import records
 from edgelens.plans.batch import quality_from_messages
@@ -63,4 +62,3 @@ def test_fanout_rejects_unknown_topic(spark, tmp_path):
     src = parquet_stream(spark, str(tmp_path))
     with pytest.raises(ValueError):
         fanout.start_topics(src, ["cdnlogs", "heartbeats"], str(tmp_path / "o"), str(tmp_path / "c"))
-    assert F is not None
