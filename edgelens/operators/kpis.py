@@ -261,3 +261,124 @@ def top_videos(per_minute: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("rank") <= top)
         .select("hour", F.col("rank").cast("int").alias("rank"), "video_id", "views")
     )
+
+
+# --- the same definitions stated in SQL (DuckDB dialect), as an independent check ---
+
+def _logs_sql() -> str:
+    from edgelens.functions import paths as P
+    from edgelens.operators.records import CDN_NORMALIZED_BASE_SQL
+
+    slices = "regexp_extract(rewritten_path, '(?s)/slices(.*?)(?:/slices|$)', 1)"
+    return f"""
+SELECT *,
+       session_id IS NOT NULL AND video_id <> '' AND ts IS NOT NULL AS is_attempt,
+       session_id IS NOT NULL AND video_id <> '' AND ts IS NOT NULL AND segment_id IS NOT NULL
+         AND status_code BETWEEN 200 AND 299 AS qualifies,
+       CAST('0x' || segment_id AS BIGINT) AS seg_no,
+       CAST(floor("timestamp" * 1000) AS BIGINT) AS req_ms,
+       CAST(floor(("timestamp" + coalesce(write_time, 0.0)) * 1000) AS BIGINT) AS arrival_ms
+FROM (
+  SELECT *,
+         coalesce(regexp_extract({slices}, '{P.ID_PAIR}', 2), '') AS video_id,
+         CASE WHEN regexp_matches(rewritten_path, '{P.MEDIA_FILE}')
+              THEN regexp_extract(rewritten_path, '{P.MEDIA_FILE}', 2) END AS segment_id,
+         nullif(regexp_extract(query, '(?:^|&)pbs=([^&]*)', 1), '') AS session_id
+  FROM ({CDN_NORMALIZED_BASE_SQL})
+)
+"""
+
+
+PLAYBACK_LOGS_SQL = _logs_sql()
+
+# One row per attempt: play flag, start, first request, and the earliest
+# (qualifying) request's attributes by (ts, partition, offset, record_index).
+ATTEMPTS_SQL = f"""
+SELECT session_id, video_id,
+       bool_or(qualifies) AS is_play,
+       min(ts) FILTER (WHERE qualifies) AS start,
+       min(req_ms) AS first_request_ms,
+       arg_min(owner_id, struct_pack(a := ts, b := "partition", c := "offset", d := record_index)) AS attempt_owner_id,
+       min(ts) AS attempt_ts,
+       arg_min(owner_id, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
+         FILTER (WHERE qualifies) AS owner_id,
+       arg_min(pop, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
+         FILTER (WHERE qualifies) AS pop
+FROM ({PLAYBACK_LOGS_SQL})
+WHERE is_attempt
+GROUP BY session_id, video_id
+"""
+
+VIEWS_SQL = f"""
+SELECT video_id, count(*) AS views FROM ({ATTEMPTS_SQL}) WHERE is_play GROUP BY video_id
+"""
+
+VIEWS_PER_MINUTE_SQL = f"""
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', start))) AS window_start, video_id, count(*) AS views
+FROM ({ATTEMPTS_SQL}) WHERE is_play GROUP BY ALL
+"""
+
+VIEWS_BY_OWNER_SQL = f"""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', start))) AS hour, owner_id,
+       count(*) AS views, count(DISTINCT video_id) AS videos
+FROM ({ATTEMPTS_SQL}) WHERE is_play GROUP BY ALL
+"""
+
+FAILED_STARTS_SQL = f"""
+SELECT hour, owner_id, attempts, failed, failed / attempts AS failure_ratio FROM (
+  SELECT timezone('UTC', date_trunc('hour', timezone('UTC', attempt_ts))) AS hour, attempt_owner_id AS owner_id,
+         count(*) AS attempts, count(*) FILTER (WHERE NOT is_play) AS failed
+  FROM ({ATTEMPTS_SQL}) GROUP BY ALL
+)
+"""
+
+UNIQUE_VIEWS_SQL = f"""
+SELECT video_id, count(DISTINCT (client_ip, user_agent)) AS unique_viewers
+FROM ({PLAYBACK_LOGS_SQL})
+WHERE qualifies AND client_ip IS NOT NULL AND user_agent IS NOT NULL
+GROUP BY video_id
+"""
+
+_SEGMENTS_SQL = f"""
+SELECT session_id, video_id, seg_no, min(arrival_ms) AS arrival_ms
+FROM ({PLAYBACK_LOGS_SQL}) WHERE qualifies GROUP BY ALL
+"""
+
+STARTUP_TIME_SQL = f"""
+SELECT s.session_id, s.video_id, s.segments, a.first_request_ms, s.first_arrival - a.first_request_ms AS startup_ms
+FROM (SELECT session_id, video_id, count(*) AS segments, arg_min(arrival_ms, seg_no) AS first_arrival
+      FROM ({_SEGMENTS_SQL}) GROUP BY ALL) s
+JOIN ({ATTEMPTS_SQL}) a USING (session_id, video_id)
+"""
+
+BUFFERING_SQL = f"""
+SELECT session_id, video_id, count(*) AS segments, CAST(max(lag_ms) AS BIGINT) AS stall_ms,
+       count(*) FILTER (WHERE lag_ms > prev_max) AS stall_count
+FROM (
+  SELECT *, max(lag_ms) OVER (PARTITION BY session_id, video_id ORDER BY seg_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM (
+    SELECT *, (arrival_ms - first_value(arrival_ms) OVER w) - (seg_no - first_value(seg_no) OVER w) * 4000 AS lag_ms
+    FROM ({_SEGMENTS_SQL})
+    WINDOW w AS (PARTITION BY session_id, video_id ORDER BY seg_no)
+  )
+)
+GROUP BY session_id, video_id
+"""
+
+WATCH_TIME_SQL = f"""
+SELECT video_id, count(*) AS plays, CAST(sum(segments) AS BIGINT) AS segments,
+       CAST(sum(segments) * 4 AS BIGINT) AS watch_seconds
+FROM (SELECT session_id, video_id, count(*) AS segments FROM ({_SEGMENTS_SQL}) GROUP BY ALL)
+GROUP BY video_id
+"""
+
+TOP_VIDEOS_SQL = f"""
+SELECT hour, CAST(rank AS INTEGER) AS rank, video_id, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY views DESC, video_id ASC) AS rank FROM (
+    SELECT timezone('UTC', date_trunc('hour', timezone('UTC', window_start))) AS hour, video_id,
+           CAST(sum(views) AS BIGINT) AS views
+    FROM ({VIEWS_PER_MINUTE_SQL}) GROUP BY ALL
+  )
+) WHERE rank <= 10
+"""
