@@ -303,7 +303,9 @@ SELECT session_id, video_id,
        arg_min(owner_id, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
          FILTER (WHERE qualifies) AS owner_id,
        arg_min(pop, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
-         FILTER (WHERE qualifies) AS pop
+         FILTER (WHERE qualifies) AS pop,
+       arg_min(user_agent, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
+         FILTER (WHERE qualifies) AS user_agent
 FROM ({PLAYBACK_LOGS_SQL})
 WHERE is_attempt
 GROUP BY session_id, video_id
@@ -382,3 +384,16 @@ SELECT hour, CAST(rank AS INTEGER) AS rank, video_id, views FROM (
   )
 ) WHERE rank <= 10
 """
+
+
+DEVICE_BREAKDOWN_SQL = f"""
+SELECT os, browser, player, count(*) AS views FROM (
+  SELECT {", ".join(
+      f"coalesce(arg_min(r.{a}, struct_pack(p := r.priority, i := r.rule_id)) "
+      f"FILTER (WHERE r.{a} IS NOT NULL AND regexp_matches(p.user_agent, r.pattern)), 'unknown') AS {a}"
+      for a in ("os", "browser", "player"))}
+  FROM (SELECT *, row_number() OVER () AS rid FROM ({ATTEMPTS_SQL}) WHERE is_play) p
+  LEFT JOIN (SELECT * FROM device_rules WHERE pattern IS NOT NULL) r ON p.user_agent IS NOT NULL
+  GROUP BY p.rid
+) GROUP BY ALL
+"""

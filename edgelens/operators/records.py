@@ -141,7 +141,16 @@ def _sql_text(pattern: str) -> str:
     return "'" + pattern.replace("'", "''") + "'"
 
 
-def _records_sql(depth: int = 6) -> str:
+MESSAGES_VIEW_SQL = "SELECT topic, \"partition\", \"offset\", \"timestamp\", value FROM log_messages"
+
+# Archived log lines replayed as cdnlogs messages at 2025-06-15 00:00 UTC.
+REPLAYED_LINES_SQL = (
+    "SELECT 'cdnlogs' AS topic, 0 AS \"partition\", line_number AS \"offset\", "
+    "TIMESTAMPTZ '2025-06-15 00:00:00+00' AS \"timestamp\", encode(line) AS value FROM log_lines"
+)
+
+
+def _records_sql(depth: int = 6, source: str = MESSAGES_VIEW_SQL) -> str:
     from edgelens.functions.unpack import array_prefix_pattern, object_pattern
 
     obj = object_pattern(depth, possessive=False)
@@ -162,7 +171,7 @@ def _records_sql(depth: int = 6) -> str:
 WITH m AS (
   SELECT topic, "partition", "offset", "timestamp" AS broker_ts,
          trim(decode(value), ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t
-  FROM log_messages WHERE topic = 'cdnlogs'
+  FROM ({source}) WHERE topic = 'cdnlogs'
 ), found AS (
   SELECT *,
     CASE
@@ -197,10 +206,12 @@ FROM typed
 
 
 CDN_RECORDS_SQL = _records_sql()
+REPLAYED_RECORDS_SQL = _records_sql(source=REPLAYED_LINES_SQL)
 
 # Normalized requests over the records above (view-free: the records query is
 # inlined), with broker_ts kept for the derived reports.
-CDN_NORMALIZED_BASE_SQL = f"""
+def normalized_base_sql(records_sql: str) -> str:
+    return f"""
 SELECT *,
        strftime(timezone('UTC', ts), '%Y%m%d%H%M') AS dt,
        coalesce(regexp_extract(regexp_extract(rewritten_path, '(?s)/slices(.*?)(?:/slices|$)', 1),
@@ -208,10 +219,13 @@ SELECT *,
 FROM (
   SELECT *, CASE WHEN "timestamp" >= 0 AND "timestamp" < {labels.MAX_EPOCH_SECONDS}
                  THEN to_timestamp(floor("timestamp")) END AS ts
-  FROM ({CDN_RECORDS_SQL})
+  FROM ({records_sql})
 )
 """
 
+
+CDN_NORMALIZED_BASE_SQL = normalized_base_sql(CDN_RECORDS_SQL)
+
 CDN_NORMALIZED_SQL = f"""
 SELECT exec_dt, dt, ts, owner_id, pop, status_code, write_time FROM ({CDN_NORMALIZED_BASE_SQL})
 """
