@@ -293,22 +293,25 @@ PLAYBACK_LOGS_SQL = _logs_sql()
 
 # One row per attempt: play flag, start, first request, and the earliest
 # (qualifying) request's attributes by (ts, partition, offset, record_index).
+_FIRST = 'struct_pack(a := ts, b := "partition", c := "offset", d := record_index)'
+
+# arg_min skips NULL values, so each value is wrapped in a struct and unwrapped.
 ATTEMPTS_SQL = f"""
-SELECT session_id, video_id,
-       bool_or(qualifies) AS is_play,
-       min(ts) FILTER (WHERE qualifies) AS start,
-       min(req_ms) AS first_request_ms,
-       arg_min(owner_id, struct_pack(a := ts, b := "partition", c := "offset", d := record_index)) AS attempt_owner_id,
-       min(ts) AS attempt_ts,
-       arg_min(owner_id, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
-         FILTER (WHERE qualifies) AS owner_id,
-       arg_min(pop, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
-         FILTER (WHERE qualifies) AS pop,
-       arg_min(user_agent, struct_pack(a := ts, b := "partition", c := "offset", d := record_index))
-         FILTER (WHERE qualifies) AS user_agent
-FROM ({PLAYBACK_LOGS_SQL})
-WHERE is_attempt
-GROUP BY session_id, video_id
+SELECT session_id, video_id, is_play, start, first_request_ms, attempt_owner_id, attempt_ts,
+       q.owner_id AS owner_id, q.pop AS pop, q.user_agent AS user_agent
+FROM (
+  SELECT session_id, video_id,
+         bool_or(qualifies) AS is_play,
+         min(ts) FILTER (WHERE qualifies) AS start,
+         min(req_ms) AS first_request_ms,
+         arg_min(struct_pack(v := owner_id), {_FIRST}).v AS attempt_owner_id,
+         min(ts) AS attempt_ts,
+         arg_min(struct_pack(owner_id := owner_id, pop := pop, user_agent := user_agent), {_FIRST})
+           FILTER (WHERE qualifies) AS q
+  FROM ({PLAYBACK_LOGS_SQL})
+  WHERE is_attempt
+  GROUP BY session_id, video_id
+)
 """
 
 VIEWS_SQL = f"""
@@ -397,3 +400,13 @@ SELECT os, browser, player, count(*) AS views FROM (
   GROUP BY p.rid
 ) GROUP BY ALL
 """
+
+REBUFFERING_BY_POP_SQL = f"""
+SELECT hour, pop, plays, stalled_plays, stalled_plays / plays AS stall_ratio, avg_stall_ms FROM (
+  SELECT timezone('UTC', date_trunc('hour', epoch_ms(a.first_request_ms))) AS hour, a.pop,
+         count(*) AS plays, count(*) FILTER (WHERE b.stall_count > 0) AS stalled_plays,
+         avg(b.stall_ms) AS avg_stall_ms
+  FROM ({BUFFERING_SQL}) b JOIN ({ATTEMPTS_SQL}) a USING (session_id, video_id)
+  GROUP BY ALL
+)
+"""
