@@ -298,7 +298,7 @@ _FIRST = 'struct_pack(a := ts, b := "partition", c := "offset", d := record_inde
 # arg_min skips NULL values, so each value is wrapped in a struct and unwrapped.
 ATTEMPTS_SQL = f"""
 SELECT session_id, video_id, is_play, start, first_request_ms, attempt_owner_id, attempt_ts,
-       q.owner_id AS owner_id, q.pop AS pop, q.user_agent AS user_agent
+       q.owner_id AS owner_id, q.pop AS pop, q.user_agent AS user_agent, q.client_ip AS client_ip
 FROM (
   SELECT session_id, video_id,
          bool_or(qualifies) AS is_play,
@@ -306,7 +306,8 @@ FROM (
          min(req_ms) AS first_request_ms,
          arg_min(struct_pack(v := owner_id), {_FIRST}).v AS attempt_owner_id,
          min(ts) AS attempt_ts,
-         arg_min(struct_pack(owner_id := owner_id, pop := pop, user_agent := user_agent), {_FIRST})
+         arg_min(struct_pack(owner_id := owner_id, pop := pop, user_agent := user_agent, client_ip := client_ip),
+                 {_FIRST})
            FILTER (WHERE qualifies) AS q
   FROM ({PLAYBACK_LOGS_SQL})
   WHERE is_attempt
@@ -410,3 +411,14 @@ SELECT hour, pop, plays, stalled_plays, stalled_plays / plays AS stall_ratio, av
   GROUP BY ALL
 )
 """
+
+
+def _geo_popularity_sql() -> str:
+    from edgelens.operators.enrich import geo_join_sql
+
+    play_rows = f"SELECT video_id, client_ip FROM ({ATTEMPTS_SQL}) WHERE is_play"
+    placed = geo_join_sql(play_rows, "r.video_id")
+    return f"SELECT video_id, country_code, region, city, count(*) AS views FROM ({placed}) GROUP BY ALL"
+
+
+GEO_POPULARITY_SQL = _geo_popularity_sql()
