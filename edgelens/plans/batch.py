@@ -95,7 +95,7 @@ def cdn_quality_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdn_quality(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Per-minute quality by owner and POP, written as Parquet by exec_dt."""
     path = _out(spark, output_root, "cdn_quality")
-    sinks.write_partitioned(cdn_quality_frame(spark, data_dir), path, ["exec_dt"])
+    sinks.write_partitioned(cdn_quality_frame(spark, data_dir), path, ["exec_dt"], cluster_by=["window_start"])
     return sinks.read_partitioned(spark, path, QUALITY_SCHEMA, QUALITY_COLUMNS)
 
 
@@ -125,7 +125,7 @@ def cdn_log_backfill(
     t = _setup(spark, data_dir)
     frame = quality_from_messages(replay_lines(t.log_lines(), replay_time))
     path = _out(spark, output_root, "cdn_quality_backfill")
-    sinks.write_partitioned(frame, path, ["exec_dt"])
+    sinks.write_partitioned(frame, path, ["exec_dt"], cluster_by=["window_start"])
     return sinks.read_partitioned(spark, path, QUALITY_SCHEMA, QUALITY_COLUMNS)
 
 
@@ -414,7 +414,7 @@ def sessionize_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Batch sessions, written as Parquet partitioned by close_dt."""
     path = _out(spark, output_root, "sessions")
-    sinks.write_partitioned(sessionize_frame(spark, data_dir), path, ["close_dt"])
+    sinks.write_partitioned(sessionize_frame(spark, data_dir), path, ["close_dt"], cluster_by=["close"])
     return sinks.read_partitioned(spark, path, SESSION_SCHEMA, SESSION_COLUMNS)
 
 
