@@ -422,3 +422,40 @@ def _geo_popularity_sql() -> str:
 
 
 GEO_POPULARITY_SQL = _geo_popularity_sql()
+
+
+def profile_mix(logs: DataFrame) -> DataFrame:
+    """Rendition mix: per hour, content owner and profile, the 2xx media-segment
+    requests and bytes delivered, and the profile's share of the owner's
+    segment requests in that hour (which rungs of the bitrate ladder viewers
+    actually receive).
+
+    Every record with a valid time, a media segment in its path and a 2xx
+    status counts, with or without a playback session.
+    """
+    seg = logs.where(
+        F.col("ts").isNotNull() & F.col("segment_id").isNotNull() & F.col("status_code").between(200, 299)
+    ).select(
+        labels.floor_hour(F.col("ts")).alias("hour"), "owner_id",
+        paths.profile_id(F.col("rewritten_path")).alias("profile_id"), "bytes_out",
+    )
+    agg = seg.groupBy("hour", "owner_id", "profile_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("bytes_out"), F.lit(0)).cast("bigint").alias("bytes_out"),
+    )
+    per_owner = Window.partitionBy("hour", "owner_id")
+    return agg.withColumn("request_share", F.col("requests") / F.sum("requests").over(per_owner))
+
+
+PROFILE_MIX_SQL = f"""
+SELECT hour, owner_id, profile_id, requests, bytes_out,
+       requests / sum(requests) OVER (PARTITION BY hour, owner_id) AS request_share
+FROM (
+  SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour, owner_id,
+         regexp_extract(rewritten_path, '{paths.MEDIA_FILE}', 1) AS profile_id,
+         count(*) AS requests, CAST(coalesce(sum(bytes_out), 0) AS BIGINT) AS bytes_out
+  FROM ({PLAYBACK_LOGS_SQL})
+  WHERE ts IS NOT NULL AND segment_id IS NOT NULL AND status_code BETWEEN 200 AND 299
+  GROUP BY ALL
+)
+"""

@@ -444,3 +444,8 @@ def owner_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     named = enrich.owner_lookup(per_owner, enrich.directory_current(t.owner_directory()))
     return named.select("owner_id", "owner_name", "total", "http_error", "long_response_time", "pops", "minutes")
+
+
+def profile_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, bytes and request share per hour, owner and rendition."""
+    return kpis.profile_mix(_logs(spark, data_dir))

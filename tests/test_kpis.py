@@ -134,3 +134,22 @@ def test_top_videos(spark, data):
         assert len(rs) <= 10
         keys = [(-r["views"], r["video_id"]) for r in rs]
         assert keys == sorted(keys)
+
+
+def test_profile_mix(spark, data, logs):
+    exp = collections.defaultdict(lambda: [0, 0])
+    for r in logs:
+        if r["ts"] is None or r["segment_id"] is None or r["status_code"] is None or not 200 <= r["status_code"] <= 299:
+            continue
+        k = (_naive(oracles.floor_hour(r["ts"])), r["owner_id"], r["profile_id"])
+        exp[k][0] += 1
+        exp[k][1] += r["bytes_out"] or 0
+    totals = collections.Counter()
+    for (h, o, _), (n, _) in exp.items():
+        totals[(h, o)] += n
+    got = {(r["hour"], r["owner_id"], r["profile_id"]): r for r in batch.profile_mix(spark, data).collect()}
+    assert set(got) == set(exp)
+    for k, (n, b) in exp.items():
+        row = got[k]
+        assert (row["requests"], row["bytes_out"]) == (n, b)
+        assert abs(row["request_share"] - n / totals[k[:2]]) < 1e-12
