@@ -449,3 +449,11 @@ def owner_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes and request share per hour, owner and rendition."""
     return kpis.profile_mix(_logs(spark, data_dir))
+
+
+def session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CDN requests, errors, slow responses and bytes per player session."""
+    t = _setup(spark, data_dir)
+    detailed = sessions.sessionize(sessions.session_events(t.messages()), with_first_event=True)
+    logs = kpis.playback_logs(records.parse_records(t.messages()))
+    return sessions.session_quality(detailed, logs)

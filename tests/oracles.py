@@ -322,7 +322,8 @@ def sessionize(events):
                 dur = math.floor((end - start).total_seconds())
                 dmin = max(1, math.ceil(dur / 60))
             out.append({"session_id": sid, "start": start, "close": end, "events": len(held), "end_reason": reason,
-                        "duration_s": dur, "duration_min": dmin, "close_dt": end.strftime("%Y%m%d%H")})
+                        "duration_s": dur, "duration_min": dmin, "close_dt": end.strftime("%Y%m%d%H"),
+                        "first_event": held[0][0]})
             i = last + 1
     return out
 
