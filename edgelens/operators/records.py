@@ -39,9 +39,30 @@ def record_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([f for f in RECORD_SCHEMA.fields if f.name in fields])
 
 
+def _parse_schema(fields: list[str] | None) -> T.StructType:
+    """What the JSON reader is asked for: numbers as declared, strings as
+    variants, so a string field holding another JSON type can be told apart
+    (the reader would otherwise return that value's JSON text)."""
+    return T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
+        for f in record_schema(fields).fields
+    ])
+
+
 def parse_record(text: Column, fields: list[str] | None = None) -> Column:
-    """Record JSON text -> struct of the declared fields (never inferred)."""
-    return F.from_json(text, record_schema(fields), JSON_OPTIONS)
+    """Record JSON text -> struct of the declared fields (never inferred);
+    string fields arrive as variants, see :func:`declared_value`."""
+    return F.from_json(text, _parse_schema(fields), JSON_OPTIONS)
+
+
+def declared_value(parsed_field: Column, data_type: T.DataType) -> Column:
+    """The declared value of a parsed field: a string field is null unless
+    the JSON value was a string; numbers were typed by the reader."""
+    if isinstance(data_type, T.StringType):
+        return F.when(
+            F.schema_of_variant(parsed_field) == "STRING", F.variant_get(parsed_field, "$", "string")
+        )
+    return parsed_field
 
 
 def spread(messages: DataFrame, min_tasks: int | None = None) -> DataFrame:
@@ -83,9 +104,9 @@ def parse_records(
         lambda t, i: F.struct(i.alias("record_index"), parse_record(t, fields).alias("_r")),
     )
     rows = src.select("topic", "partition", "offset", "broker_ts", F.inline(parsed))
-    kept = [c for c in RECORD_COLUMNS if fields is None or c in fields]
+    kept = [f for f in RECORD_SCHEMA.fields if fields is None or f.name in fields]
     return rows.select(
-        *[F.col("_r")[c].alias(c) for c in kept],
+        *[declared_value(F.col("_r")[f.name], f.dataType).alias(f.name) for f in kept],
         "topic", "partition", "offset", "record_index", "broker_ts",
         labels.hour_label(F.col("broker_ts")).alias("exec_dt"),
     )

@@ -55,6 +55,8 @@ CASES = [
     json.dumps({"a": 1, "geo": {"x": 2}})[:-1],
     "[1, null, \"x\", {\"status_code\": 5}]",
     json.dumps({"status_code": 1.5, "timestamp": 9.9e15, "bytes_out": 2**70}),
+    json.dumps({"pop": 5, "client_ip": {"x": 1}, "query": True, "host": None, "method": "GET", "status_code": 200}),
+    json.dumps([json.dumps({"pop": ["a"], "user_agent": 1.5, "status_code": 201})]),
 ]
 
 
