@@ -153,3 +153,37 @@ def test_profile_mix(spark, data, logs):
         row = got[k]
         assert (row["requests"], row["bytes_out"]) == (n, b)
         assert abs(row["request_share"] - n / totals[k[:2]]) < 1e-12
+
+
+def test_startup_percentiles_rank_bounds(spark, data, logs):
+    plays = oracles.plays(logs)
+    segs = oracles.arrivals(logs)
+    first = oracles.first_request_ms(logs)
+    groups = collections.defaultdict(list)
+    for k, p in plays.items():
+        startup = segs[k][0][1] - first[k]
+        hour = oracles.dt.datetime.fromtimestamp(first[k] // 1000, oracles.UTC).replace(minute=0, second=0, microsecond=0)
+        groups[(hour.replace(tzinfo=None), p["first"]["pop"])].append(startup)
+    rows = batch.startup_time_percentiles(spark, data).collect()
+    assert {(r["hour"], r["pop"]) for r in rows} == set(groups)
+    for r in rows:
+        vals = sorted(groups[(r["hour"], r["pop"])])
+        n = len(vals)
+        assert r["plays"] == n
+        for q, v in ((0.5, r["p50_ms"]), (0.9, r["p90_ms"])):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(rk - q * n) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_viewers_per_minute_error_bounds(spark, data, logs):
+    per_min = collections.defaultdict(set)
+    for r in logs:
+        if r["qualifies"] and r["client_ip"] is not None and r["user_agent"] is not None:
+            per_min[_naive(oracles.floor_minute(r["ts"]))].add((r["client_ip"], r["user_agent"]))
+    got = {r["minute"]: r["viewers"] for r in batch.viewers_per_minute_approx(spark, data).collect()}
+    close = 0
+    for k, v in per_min.items():
+        e = len(v)
+        assert abs(got[k] - e) <= 0.15 * e
+        close += abs(got[k] - e) <= (2 if e < 40 else 0.05 * e)
+    assert close >= 0.99 * len(per_min)
