@@ -234,3 +234,32 @@ def test_salted_join_spreads_a_hot_key(spark):
 
     salted = left.withColumn(SALT_LEFT, F.pmod(F.xxhash64("k", "v"), F.lit(6)))
     assert salted.select(SALT_LEFT).distinct().count() == 6
+
+
+def test_range_join_rejects_bad_arguments(spark):
+    from edgelens.operators.ranges import ipv4_containment_join
+
+    left = spark.createDataFrame([("10.0.0.1",)], "client_ip string")
+    # Made-up network table.
+    nets = spark.createDataFrame([(1, "10.0.0.0/24", "4", "US", "r", "c")],
+                                 "range_id bigint, network string, ip_version string, country_code string, region string, city string")
+    for how in ("right", "full"):
+        with pytest.raises(ValueError):
+            ipv4_containment_join(left, nets, "client_ip", 3, how)
+    with pytest.raises(ValueError):
+        ipv4_containment_join(left, nets, "client_ip", 0)
+    assert ipv4_containment_join(left, nets, "client_ip", 1).count() == 1
+
+
+def test_directory_upsert_newer_change_wins(spark):
+    import datetime as dt
+
+    cols = "owner_id string, owner_name string, plan string, country string, updated_at timestamp"
+    # Made-up directory rows.
+    current = spark.createDataFrame([("a", "Old", "basic", "US", dt.datetime(2025, 1, 1)),
+                                     ("b", "Keep", "pro", None, dt.datetime(2025, 1, 1))], cols)
+    changes = spark.createDataFrame([("a", "New", "pro", "US", dt.datetime(2025, 2, 1)),
+                                     ("a", "Older", "trial", "US", dt.datetime(2024, 1, 1)),
+                                     ("A", "Upper", "basic", "US", dt.datetime(2025, 3, 1))], cols)
+    got = {r["owner_id"]: r["owner_name"] for r in enrich.upsert_directory(current, changes).collect()}
+    assert got == {"a": "New", "b": "Keep", "A": "Upper"}

@@ -162,3 +162,9 @@ def test_hour_rewrite_empties_an_hour_without_rows(spark, sf, tmp_path):
     assert out.count() == 0
     after = bag(spark.read.schema(batch.QUALITY_SCHEMA).parquet(table).select(*full.columns).collect())
     assert after == before
+
+
+def test_hour_rewrite_rejects_bad_labels(spark, sf, tmp_path):
+    for bad in ("2025-06-14", "20250614", "2025061405x"):
+        with pytest.raises(ValueError):
+            batch.cdn_quality_hour_rewrite(spark, sf, bad, str(tmp_path / "t"))
