@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,16 +20,21 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and job outputs that must survive the
-    loss of an executor live here; a machine-local folder would not.
+    loss of an executor live here; a machine-local folder would not. Only a
+    session whose driver is its one executor gets a scratch folder when the
+    setting is missing.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
-            "(HDFS, object store, or a mounted volume) before running jobs"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
+                "(HDFS, object store, or a mounted volume) before running jobs"
+            )
+        root = tempfile.mkdtemp(prefix="edgelens-")
+        spark.conf.set(CHECKPOINT_CONF, root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
