@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgelens.runtime import shared_root
 
@@ -14,3 +15,11 @@ def cut(frame: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return frame.checkpoint()
+
+
+def small(frame: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``frame`` marked for broadcast if it has at most ``rows`` rows; beyond that Spark plans the join itself.
+
+    Meant for narrow tables that are cheap to count, such as the result of ``cut``.
+    """
+    return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
