@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgelens.runtime import shared_root
 
@@ -17,6 +18,11 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def extended(frame: DataFrame, keep: list[str], added: str) -> StructType:
+    """Schema of the ``keep`` columns of ``frame`` followed by the ``added`` ones, which are given as DDL."""
+    return StructType([*(frame.schema[c] for c in keep), *StructType.fromDDL(added)])
+
+
 def small(frame: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """``frame`` marked for broadcast if it has at most ``rows`` rows; beyond that Spark plans the join itself.
 

@@ -9,7 +9,7 @@ iteration only moves one number per domain between the driver and the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelens.llm.labelled import labelled_texts
-from edgelens.llm.lineage import cut
+from edgelens.llm.lineage import cut, extended
 from edgelens.llm.textbytes import ALPHANUMERIC, NOT_SPACE, blocks, texts, word_hashes
 
 BUCKETS = 1 << 14
@@ -55,8 +55,8 @@ def fit_domains(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, d
     return w
 
 
-def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int) -> DataFrame:
-    """doc_id, ``n_tokens`` and ``posterior`` (one probability per domain) for every row of ``docs`` (doc_id, text).
+def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, ``n_tokens`` and ``posterior`` (one probability per domain) for every row of ``docs`` (text).
 
     ``examples`` (doc_id, text, label from 0) must be a bounded sample.
     """
@@ -92,9 +92,11 @@ def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int) -> Dat
                     z.append(x @ w[found])
             p = np.exp(np.array(z).reshape(len(n), -1) - np.max(z, axis=1, keepdims=True)) if n else np.zeros((0, 1))
             p = pa.array(list(p / p.sum(1, keepdims=True)), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), p], ["doc_id", "n", "p"])
+            columns = [*(batch.column(c) for c in keep), pa.array(n, pa.int64()), p]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, "n_tokens", "posterior"])
 
-    return docs.select("doc_id", "text").mapInArrow(classify, "doc_id long, n_tokens long, posterior array<double>")
+    schema = extended(docs, keep, "n_tokens long, posterior array<double>")
+    return docs.select(*keep, "text").mapInArrow(classify, schema)
 
 
 def replay(posterior: np.ndarray, steps: np.ndarray, most: float) -> np.ndarray:
@@ -145,18 +147,24 @@ def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
 
 
 def mixing_rates(
-    docs: DataFrame, examples: DataFrame, targets: Mapping[str, float], most: float = 4.0, steps: int = 40
+    docs: DataFrame,
+    examples: DataFrame,
+    targets: Mapping[str, float],
+    most: float = 4.0,
+    steps: int = 40,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """How often to use every row of ``docs`` (doc_id, text) to reach the ``targets``.
 
     ``targets`` maps each domain, in the order of the examples' labels, to its
     wanted tokens as a share of all present tokens. ``most`` bounds a
-    document's rate. Returns doc_id, n_tokens, posterior, ``rate`` and ``copies``:
+    document's rate. Returns the ``keep`` columns, n_tokens, posterior, ``rate`` and ``copies``:
     the rate rounded up or down by the document's hash, so that copies match
     the rates on average. A text without words has no tokens and keeps the rate
     that its posterior gives. Repeated rows are kept.
     """
-    posteriors = cut(domain_posteriors(docs, examples, len(targets)))
+    docs = docs.withColumn("hash", F.xxhash64("doc_id"))
+    posteriors = cut(domain_posteriors(docs, examples, len(targets), ["hash", *keep]))
     history = fit_rates(posteriors, np.array(list(targets.values()), float), most, steps)
 
     def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,10 +172,12 @@ def mixing_rates(
             rate = replay(_matrix(batch.column("posterior"), len(targets)), history, most)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
 
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    return posteriors.mapInArrow(
-        rates, "doc_id long, n_tokens long, posterior array<double>, rate double"
-    ).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    chance = F.pmod("hash", F.lit(1 << 20)) / (1 << 20)
+    return (
+        posteriors.mapInArrow(rates, extended(posteriors, posteriors.columns, "rate double"))
+        .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+        .drop("hash")
+    )
 
 
 # Tokens wanted of each kind of text, as a share of all present tokens.

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgelens.llm.lineage import cut
+from edgelens.llm.lineage import cut, extended
 from edgelens.llm.textbytes import blocks, mix, prefix_hashes, texts, window_hashes
 
 LENGTH, ANCHOR = 200, 32
@@ -311,6 +311,35 @@ def removal_digest(docs: DataFrame) -> DataFrame:
     return with_spans(docs, cut(repeated_passages(docs)), ["doc_id"]).mapInArrow(digest, schema)
 
 
+def _boundary(text: bytes, at: int, step: int) -> int:
+    """The nearest place in one direction where a character begins or the text ends."""
+    while at < len(text) and text[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of every row of ``docs`` (doc_id, text) and its ``stripped`` text.
+
+    A character of which only a part is repeated stays.
+    """
+
+    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = texts(batch.column("text"))
+            out = []
+            for i in range(len(batch)):
+                text, (starts, ends) = data[offsets[i] : offsets[i + 1]].tobytes(), _row_spans(batch, i)
+                starts = [_boundary(text, s, 1) for s in starts.tolist()]
+                ends = [_boundary(text, e, -1) for e in ends.tolist()]
+                out.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True)).decode())
+            stripped = pa.array(out, pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), stripped], [*keep, "stripped"])
+
+    spans = with_spans(docs, cut(repeated_passages(docs)), keep)
+    return spans.mapInArrow(strip, extended(docs, keep, "stripped string"))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removal of repeated 200-byte strings from all documents: counts and a digest of what stays."""
     return removal_digest(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))

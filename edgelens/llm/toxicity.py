@@ -10,7 +10,7 @@ calibrated scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelens.llm.labelled import held_out, labelled_texts
+from edgelens.llm.lineage import extended
 from edgelens.llm.textbytes import ALPHANUMERIC, blocks, texts, word_hashes
 
 BLOCK = 64
@@ -91,7 +92,8 @@ class ExampleIndex(NamedTuple):
 
     def vote(self, best: np.ndarray, near: np.ndarray) -> float:
         weight = near**2
-        return float((weight @ self.labels[best] + 0.5 * self.prior) / (weight.sum() + 0.5))
+        # Rounded, so that equal neighbours give equal votes whatever the order of summation.
+        return round(float((weight @ self.labels[best] + 0.5 * self.prior) / (weight.sum() + 0.5)), 6)
 
 
 def build_index(
@@ -116,8 +118,9 @@ def build_index(
         return index._replace(votes=np.array([0.0, 1.0]), scores=np.array([prior, prior]))
     # Pool neighbouring votes until the observed share of toxic examples never falls.
     pools: list[list[float]] = []
-    for vote, group in sorted(zip(votes.round(6), index.labels, strict=True)):
-        pools.append([vote, vote, float(group), 1.0])
+    levels, level = np.unique(votes, return_inverse=True)
+    for vote, positive, n in zip(levels, np.bincount(level, index.labels), np.bincount(level), strict=True):
+        pools.append([vote, vote, float(positive), float(n)])
         while len(pools) > 1 and pools[-2][2] / pools[-2][3] >= pools[-1][2] / pools[-1][3]:
             low, high, y, n = pools.pop()
             pools[-1] = [pools[-1][0], high, pools[-1][2] + y, pools[-1][3] + n]
@@ -126,13 +129,15 @@ def build_index(
     return index._replace(votes=at, scores=np.maximum.accumulate(share))
 
 
-def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, max_terms: int = 4096) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, examples: DataFrame, k: int = 15, max_terms: int = 4096, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by its ``k`` nearest ``examples`` (doc_id, text, label).
 
     ``examples`` must be a bounded sample: its words and index go to the driver
     and to every task. Document frequencies are counted over all of ``docs``.
-    Returns doc_id, ``score`` and ``evidence``, the ids of up to three nearest
-    examples. A text that shares no telling term with any example, such as an
+    Returns the ``keep`` columns, ``score`` and ``evidence``, the ids of up to
+    three nearest examples. A text that shares no telling term with any example, such as an
     empty or null one, gets the score of examples of that kind. Repeated rows are
     kept.
     """
@@ -190,11 +195,12 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, max_terms:
                     evidence.append(known.ids[best[:3]])
             score = np.interp(votes, known.votes, known.scores)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(score), pa.array(evidence, pa.list_(pa.int64()))],
-                ["doc_id", "score", "evidence"],
+                [*(batch.column(c) for c in keep), pa.array(score), pa.array(evidence, pa.list_(pa.int64()))],
+                [*keep, "score", "evidence"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(scores, "doc_id long, score double, evidence array<long>")
+    schema = extended(docs, keep, "score double, evidence array<long>")
+    return docs.select(*keep, "text").mapInArrow(scores, schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, examples: int = 8192) -> DataFrame:
