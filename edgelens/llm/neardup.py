@@ -30,6 +30,7 @@ from edgelens.llm.textbytes import blocks, mix, seeds, shingles, texts, word_has
 BANDS, ROWS = 32, 6
 PLACES = BANDS * ROWS
 BUCKET_BLOCK = 2048
+TURNS = seeds(PLACES, 5)
 
 
 def superminhash(items: np.ndarray, places: int = PLACES) -> np.ndarray:
@@ -37,9 +38,9 @@ def superminhash(items: np.ndarray, places: int = PLACES) -> np.ndarray:
     out = np.zeros(places, np.uint64)
     if not len(items):
         return out
-    free, order, turns = np.ones(places, bool), None, seeds(places, 5)
+    free, order = np.ones(places, bool), None
     for turn in range(places):
-        draw = mix(items + turns[turn])
+        draw = mix(items + TURNS[turn])
         pick = turn + (draw % np.uint64(places - turn)).astype(np.int64)
         if order is None:
             place, first = pick, pick
@@ -48,9 +49,8 @@ def superminhash(items: np.ndarray, places: int = PLACES) -> np.ndarray:
             place = order[rows, pick]
             order[rows, pick] = order[:, turn]
             order[rows, turn] = place
-        value = mix(draw)
         best = np.full(places, np.iinfo(np.uint64).max)
-        np.minimum.at(best, place, value)
+        np.minimum.at(best, place, draw)
         hit = np.zeros(places, bool)
         hit[place] = True
         hit &= free
@@ -157,7 +157,8 @@ def alike(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (a, b) whose full shingle sets have ``percent`` hundredths of all shingles in common."""
-    wanted = cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    ends = (pairs.select(F.col(end).alias("doc_id")).distinct() for end in ("a", "b"))
+    wanted = cut(next(ends).union(next(ends)).distinct())
     sets = cut(shingle_sets(docs.join(small(wanted), "doc_id", "left_semi")))
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"

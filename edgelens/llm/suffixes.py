@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelens.llm.lineage import cut, extended
-from edgelens.llm.textbytes import blocks, mix, prefix_hashes, texts, window_hashes
+from edgelens.llm.textbytes import blocks, mix, prefix_hashes, rolling_hashes, texts, window_hashes
 
 LENGTH, ANCHOR = 200, 32
 # Longer texts are anchored in segments of this many bytes, so that a place fits beside its hash.
@@ -151,8 +151,7 @@ def suffix_runs(data: np.ndarray, offsets: np.ndarray, refs: np.ndarray, buckets
     for row, (start, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
         for low in range(start, stop - LENGTH + 1, SEGMENT):
             high = min(stop, low + SEGMENT + LENGTH - 1)
-            places = np.arange(low, high - ANCHOR + 1)
-            first, last, piece = anchored(window_hashes(prefix, places, places + ANCHOR))
+            first, last, piece = anchored(rolling_hashes(prefix, low, high, ANCHOR))
             whole = np.full(len(first), row), first + low, last + low + LENGTH, piece + low, np.full(len(first), start)
             parts.append(np.column_stack(whole))
     row, low, high, piece, start = np.concatenate(parts).T
@@ -253,7 +252,7 @@ def repeated_passages(docs: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame
         for batch in batches:
             data, offsets = texts(batch.column("text"))
             refs = batch.column("ref").to_numpy()
-            for i, j in blocks(offsets, 16 << 20):
+            for i, j in blocks(offsets, 2 << 20):
                 some = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], refs[i:j]
                 for bucket, run in suffix_runs(*some, buckets):
                     yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([run], pa.binary())], ["bucket", "run"])

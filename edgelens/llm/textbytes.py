@@ -46,7 +46,7 @@ _LOWER_CODES[65:91] = _CODES[97:123]
 def _grow(n: int) -> None:
     global _powers, _inverse_powers
     if len(_powers) < n:
-        size = max(n, 1 << 16)
+        size = 1 << max(16, n.bit_length())
         for name, base in (("_powers", _BASE), ("_inverse_powers", _INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -90,6 +90,12 @@ def window_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix((prefix[ends] - prefix[starts]) * _inverse_powers[starts])
 
 
+def rolling_hashes(prefix: np.ndarray, low: int, high: int, width: int) -> np.ndarray:
+    """``window_hashes`` of all ranges of ``width`` bytes within ``[low, high)``."""
+    last = high - width + 1
+    return mix((prefix[low + width : high + 1] - prefix[low:last]) * _inverse_powers[low:last])
+
+
 def word_bounds(
     data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = NOT_SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
