@@ -19,11 +19,14 @@ and costs time linear in the message length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from edgelens.functions.bind import let
 
+
 def _string(possessive: bool) -> str:
     """A JSON string literal, escapes included."""
     p = "+" if possessive else ""
@@ -53,12 +56,80 @@ def top_level_objects_pattern(depth: int = 6) -> str:
     return r"\G[^{]*+(" + object_pattern(depth) + ")"
 
 
-def array_prefix_pattern(depth: int = 6, possessive: bool = True) -> str:
-    """The opening bracket plus every element complete before a cut."""
-    p = "+" if possessive else ""
-    scalar = r'[^\s,\[\]{}"]+' + p
-    elem = "(?:" + _string(possessive) + "|" + object_pattern(depth, possessive) + "|" + scalar + ")"
-    return r"^\[\s*" + p + "(?:" + elem + r"(?:\s*" + p + r",\s*" + p + elem + r")*" + p + ")?"
+# Strings, brackets, commas and the text between them. An open string takes all the rest.
+_TOKENS = r'"(?:[^"\\]++|\\[\s\S])*+"|"[\s\S]*+|[\[\]{},]|[^"\[\]{},]++'
+
+
+def _fold_tokens(text: Column, start: str, step: Callable[[Column, Column, Column], Column]) -> Column:
+    """Fold the JSON tokens of a text: ``step(state, token, end)`` with the token's end in characters.
+
+    The state starts as the SQL value ``start`` and has the fields ``depth`` and
+    ``at``. This handles any nesting.
+    """
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)),
+        F.expr(start),
+        lambda state, token: step(state, token, state["at"] + F.length(token)),
+    )
+
+
+def deep_objects(text: Column) -> Column:
+    """The complete top-level objects of a text, however deeply nested."""
+
+    def step(state: Column, token: Column, end: Column) -> Column:
+        depth = state["depth"] + F.when(token == "{", 1).when((token == "}") & (state["depth"] > 0), -1).otherwise(0)
+        opens, closes = (state["depth"] == 0) & (depth == 1), (state["depth"] == 1) & (depth == 0)
+        span = F.struct(state["begin"].alias("begin"), end.alias("end"))
+        return F.struct(
+            depth.alias("depth"),
+            end.alias("at"),
+            F.when(opens, end).otherwise(state["begin"]).alias("begin"),
+            F.when(closes, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
+        )
+
+    start = (
+        "named_struct('depth', 0, 'at', 0, 'begin', 0, "
+        "'spans', cast(array() as array<struct<begin:int,end:int>>))"
+    )
+    spans = _fold_tokens(text, start, step)["spans"]
+    return F.transform(spans, lambda s: F.substring(text, s["begin"], s["end"] - s["begin"] + 1))
+
+
+def top_level_objects(text: Column) -> Column:
+    """The complete top-level objects of a text, in order.
+
+    One pattern finds ordinary ones. Only if it leaves an opening brace behind,
+    as a very deeply nested or a broken object does, is the text folded by token.
+    """
+    pattern = top_level_objects_pattern()
+    rest = F.regexp_replace(text, F.lit(pattern), F.lit(""))
+    return F.when(rest.contains("{"), deep_objects(text)).otherwise(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, apart from white space around it."""
+    whole = text.rlike(r"^\s*+" + object_pattern() + r"\s*+\z")
+    trimmed = F.trim(text, F.lit(WHITESPACE))
+    deep = trimmed.startswith("{") & trimmed.endswith("}")
+    return F.when(whole, True).when(deep, F.get(deep_objects(trimmed), F.lit(0)) == trimmed).otherwise(False)
+
+
+def complete_elements(text: Column) -> Column:
+    """A JSON array that was cut off, closed again after its last complete element."""
+
+    def step(state: Column, token: Column, end: Column) -> Column:
+        closing = token.isin("}", "]")
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(closing, -1).otherwise(0)
+        text_ends = token.startswith('"') & token.endswith('"') & (F.length(token) > 1)
+        done = F.when(token == ",", state["at"]).when(closing | text_ends, end)
+        return F.struct(
+            depth.alias("depth"),
+            end.alias("at"),
+            F.when((depth == 1) & done.isNotNull(), done).otherwise(state["done"]).alias("done"),
+        )
+
+    done = _fold_tokens(text, "named_struct('depth', 0, 'at', 0, 'done', 1)", step)["done"]
+    return F.concat(F.substring(text, F.lit(1), done), F.lit("]"))
 
 
 # JSON whitespace plus vertical tab and form feed.
@@ -71,7 +142,7 @@ def trimmed_text(value: Column) -> Column:
     return F.trim(value.cast("string"), F.lit(WHITESPACE))
 
 
-def record_texts(text: Column, depth: int = 6) -> Column:
+def record_texts(text: Column) -> Column:
     """array<string> of record JSON texts for one trimmed message text.
 
     Elements may be null (a null array element); the caller parses each with
@@ -81,13 +152,9 @@ def record_texts(text: Column, depth: int = 6) -> Column:
     def from_text(t: Column) -> Column:
         is_array = t.startswith("[")
         whole = F.from_json(t, "array<string>")
-        cut = F.from_json(
-            F.concat(F.regexp_extract(t, array_prefix_pattern(depth), 0), F.lit("]")),
-            "array<string>",
-        )
-        found = F.when(is_array, F.coalesce(whole, cut)).otherwise(
-            F.regexp_extract_all(t, F.lit(top_level_objects_pattern(depth)), 1)
-        )
+        cut = F.from_json(complete_elements(t), "array<string>")
+        elements = F.transform(F.coalesce(whole, cut), lambda e: F.when(is_one_object(e), e))
+        found = F.when(is_array, elements).otherwise(top_level_objects(t))
         broken = t.isNull() | t.contains("}")
 
         def choose(items: Column) -> Column:

@@ -18,7 +18,7 @@ from edgelens.sources.messages import CDN_TOPIC, topic_messages
 
 # A field of another JSON type parses as null instead of failing the record;
 # "NaN" and "Infinity" strings are not numbers.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 POSITION_COLUMNS = ["topic", "partition", "offset", "record_index"]
 
@@ -65,24 +65,8 @@ def declared_value(parsed_field: Column, data_type: T.DataType) -> Column:
     return parsed_field
 
 
-def spread(messages: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread raw messages over at least ``min_tasks`` tasks before parsing.
-
-    Parsing is the CPU-heavy step. A landed table of few, large row groups
-    scans as a handful of tasks; hashing on (partition, offset), unique per
-    broker record, evens them out. A scan that already has enough tasks (any
-    large input) is left alone, so no shuffle is added at scale.
-    """
-    if messages.isStreaming:
-        return messages
-    want = min_tasks or messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= want:
-        return messages
-    return messages.repartition(want, "partition", "offset")
-
-
 def parse_records(
-    messages: DataFrame, topic: str | None = CDN_TOPIC, depth: int = 6, fields: list[str] | None = None
+    messages: DataFrame, topic: str | None = CDN_TOPIC, fields: list[str] | None = None, min_tasks: int | None = None
 ) -> DataFrame:
     """One row per access-log record of the given topic's messages.
 
@@ -90,9 +74,13 @@ def parse_records(
     broker_ts (the message's broker time) and exec_dt (its UTC hour label).
     Pass ``topic=None`` when the input is already one topic's messages, and
     ``fields`` to parse only some declared fields (the others are then absent).
+    ``min_tasks`` deals the raw messages out to so many tasks first: parsing is
+    the CPU-heavy step, and a few large row groups scan as a handful of tasks.
     """
     src = topic_messages(messages, topic) if topic is not None else messages
-    src = spread(src).select(
+    if min_tasks:
+        src = src.repartition(min_tasks, "partition", "offset")
+    src = src.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("broker_ts"),
         trimmed_text(F.col("value")).alias("_text"),
@@ -100,7 +88,7 @@ def parse_records(
     # inline() materializes the parsed struct once in a Generate node, so the
     # optimizer cannot copy the JSON parse into every field reference.
     parsed = F.transform(
-        record_texts(F.col("_text"), depth),
+        record_texts(F.col("_text")),
         lambda t, i: F.struct(i.alias("record_index"), parse_record(t, fields).alias("_r")),
     )
     rows = src.select("topic", "partition", "offset", "broker_ts", F.inline(parsed))
@@ -171,8 +159,14 @@ REPLAYED_LINES_SQL = (
 )
 
 
+def _array_prefix(obj: str) -> str:
+    """The opening bracket plus every element complete before a cut, for SQL's pattern engine."""
+    elem = r'(?:"(?:[^"\\]+|\\.)*"|' + obj + r'|[^\s,\[\]{}"]+)'
+    return r"^\[\s*(?:" + elem + r"(?:\s*,\s*" + elem + r")*)?"
+
+
 def _records_sql(depth: int = 6, source: str = MESSAGES_VIEW_SQL) -> str:
-    from edgelens.functions.unpack import array_prefix_pattern, object_pattern
+    from edgelens.functions.unpack import object_pattern
 
     obj = object_pattern(depth, possessive=False)
     fields = []
@@ -199,7 +193,7 @@ WITH m AS (
       WHEN starts_with(t, '[') THEN list_transform(
         coalesce(
           CASE WHEN json_valid(t) THEN TRY_CAST(t AS JSON[]) END,
-          TRY_CAST(regexp_extract(t, {_sql_text(array_prefix_pattern(depth, possessive=False))}, 0) || ']' AS JSON[]),
+          TRY_CAST(regexp_extract(t, {_sql_text(_array_prefix(obj))}, 0) || ']' AS JSON[]),
           []),
         lambda e: CASE json_type(e) WHEN 'VARCHAR' THEN json_extract_string(e, '$')
                                WHEN 'OBJECT' THEN CAST(e AS VARCHAR) END)

@@ -30,9 +30,13 @@ def kafka_stream(
     max_offsets_per_trigger: int = 10_000,
     starting_offsets: str = "latest",
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to topics with a cap on records per trigger.
 
+    The query fails when offsets that it still had to read are gone, unless
+    ``fail_on_data_loss`` is off.
+
     ``min_partitions`` splits each trigger's offset ranges into at least that
     many tasks, so parsing is not limited to one task per Kafka partition.
     """
@@ -42,7 +46,7 @@ def kafka_stream(
         .option("subscribe", ",".join(topics))
         .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))

@@ -16,15 +16,15 @@ from edgelens.plans import batch
 from helpers import assert_same, bag
 
 
-def test_salted_join_small_cases(spark):
-    left = spark.createDataFrame([("1", "a"), ("1", "b"), ("3", "c")], "beam_id string, slice_id string")
-    cases = [(["1", "2"], "left", 3), (["1", "1"], "left", 5), (["1", "1"], "inner", 4),
-             (["5", "6"], "left", 3), (["5", "6"], "inner", 0)]
-    for keys, how, n in cases:
-        build = spark.createDataFrame([(k, "r") for k in keys], "beam_id string, slice_id_range string")
-        out = salted_join(left, build, ["beam_id"], how, 3)
-        assert out.count() == n
-        assert out.columns == ["beam_id", "slice_id", "slice_id_range"]
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_repeats_matches_and_keeps_columns(spark, how):
+    plays = spark.createDataFrame([("oslo", 10), ("oslo", 11), (None, 12), ("rome", 13)], "city string, play int")
+    weather = spark.createDataFrame([("oslo", "rain"), ("oslo", "wind"), ("oslo", "rain"), (None, "sun")], "city string, sky string")
+    out = salted_join(plays, weather, ["city"], how, 4)
+    matched = [("oslo", play, sky) for play in (10, 11) for sky in ("rain", "rain", "wind")]
+    alone = [(None, 12, None), ("rome", 13, None)] if how == "left" else []
+    assert out.columns == ["city", "play", "sky"]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(matched + alone, key=str)
 
 
 def test_salted_join_rejects(spark):

@@ -1,5 +1,6 @@
 """Unpacking, parsing and normalizing CDN records."""
 
+import datetime
 import json
 
 import pytest
@@ -23,14 +24,14 @@ def _rec(**kw):
 A = "0123456789abcdef0123456789abcdef"
 B = "fedcba9876543210fedcba9876543210"
 V = "00112233445566778899aabbccddeeff"
-REC1 = {"status_code": 200, "write_time": 0.216, "timestamp": 1631233904.5, "pop": "dce",
-        "rewritten_path": f"/1/o/slices/abc/{A}/{V}/P0000000A.ts", "client_ip": "10.0.0.1"}
-REC2 = {"status_code": 304, "write_time": 0.2, "timestamp": 1631233904.9, "pop": "mic",
-        "rewritten_path": f"/1/o/slices/abc/{B}/{V}/P0000000B.ts", "extra": {"geo": {"lat": 1}}}
+REC1 = {"status_code": 206, "write_time": 0.731, "timestamp": 1750000012.25, "pop": "osl",
+        "rewritten_path": f"/7/live/slices/0f3/{A}/{V}/Q0000000C.ts", "client_ip": "198.51.100.7"}
+REC2 = {"status_code": 410, "write_time": 0.2, "timestamp": 1750000047.75, "pop": "waw",
+        "rewritten_path": f"/7/live/slices/0f3/{B}/{V}/Q0000000D.ts", "extra": {"geo": {"lat": 1}}}
 
 
 def _messages(spark, values, topic="cdnlogs"):
-    rows = [(None, None if v is None else v.encode(), topic, 0, i, __import__("datetime").datetime(2021, 1, 1, 0, 20, 28), 0)
+    rows = [(None, None if v is None else v.encode(), topic, 0, i, datetime.datetime(2025, 6, 15, 17, 5, 9), 0)
             for i, v in enumerate(values)]
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
@@ -63,7 +64,7 @@ CASES = [
 def test_unpack_matches_scanner_on_made_up_messages(spark):
     got = records.cdn_records(records.parse_records(_messages(spark, CASES))).collect()
     rows = [{"topic": "cdnlogs", "partition": 0, "offset": i, "value": None if v is None else v.encode(),
-             "timestamp": __import__("datetime").datetime(2021, 1, 1, 0, 20, 28, tzinfo=oracles.UTC)}
+             "timestamp": __import__("datetime").datetime(2025, 6, 15, 17, 5, 9, tzinfo=oracles.UTC)}
             for i, v in enumerate(CASES)]
     exp = list(bf.records(rows))
     cols = RECORD_COLUMNS + ["partition", "offset", "record_index", "exec_dt"]
@@ -131,3 +132,28 @@ def test_flagship_parses_each_record_once(spark, sf):
     plan = batch.cdn_quality_frame(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(StructField(") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def _statuses(spark, value):
+    rows = records.parse_records(_messages(spark, [value])).orderBy("record_index").collect()
+    return [r.status_code for r in rows]
+
+
+def _nested(levels):
+    return '{"status_code": 201, "deep": ' + '{"x":' * levels + "1" + "}" * levels + "}"
+
+
+# Made-up messages: deep nesting, text that is not JSON, and arrays cut off.
+@pytest.mark.parametrize(
+    ("value", "statuses"),
+    [
+        (_nested(40) + '{"status_code": 202}', [201, 202]),
+        (json.dumps([_nested(40), '{"status_code": 202}']), [201, 202]),
+        (json.dumps(['{"status_code": 200} junk', '{"status_code": 200}{"status_code": 200}']), [None, None]),
+        ("{'status_code': 200}", [None]),
+        ('[{"status_code": 200}, [1, 2], {"status_code": 203}, {"sta', [200, None, 203]),
+        ('{"status_code": 200} {"open": {"status_code": 500}', [200]),
+    ],
+)
+def test_records_are_strict_json_of_any_depth(spark, value, statuses):
+    assert _statuses(spark, value) == statuses
