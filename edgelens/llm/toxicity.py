@@ -112,7 +112,7 @@ def build_index(
     for row, i in enumerate(order):
         t, c = found[i]
         weights[t, row] = index.vector(t, c)
-    index = index._replace(maxima=weights.reshape(len(terms), -1, BLOCK).max(2))
+    index = index._replace(maxima=weights.reshape(len(terms), size // BLOCK, BLOCK).max(2))
     votes = np.array([index.vote(*index.nearest(found[i][0], index.vector(*found[i]), k, row)) for row, i in enumerate(order)])
     if not len(votes):
         return index._replace(votes=np.array([0.0, 1.0]), scores=np.array([prior, prior]))
