@@ -20,6 +20,8 @@ from edgelens.sources.messages import CDN_TOPIC, topic_messages
 # "NaN" and "Infinity" strings are not numbers.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
+PARSE_TASKS_CONF = "edgelens.parse.tasks"
+
 POSITION_COLUMNS = ["topic", "partition", "offset", "record_index"]
 
 RECORDS_OUTPUT = RECORD_COLUMNS + ["topic", "partition", "offset", "record_index", "exec_dt"]
@@ -74,11 +76,13 @@ def parse_records(
     broker_ts (the message's broker time) and exec_dt (its UTC hour label).
     Pass ``topic=None`` when the input is already one topic's messages, and
     ``fields`` to parse only some declared fields (the others are then absent).
-    ``min_tasks`` deals the raw messages out to so many tasks first: parsing is
-    the CPU-heavy step, and a few large row groups scan as a handful of tasks.
+    ``min_tasks`` (or the session setting ``edgelens.parse.tasks``) deals the raw
+    messages of a table out to so many tasks first: parsing is the CPU-heavy
+    step, and a few large row groups scan as a handful of tasks.
     """
     src = topic_messages(messages, topic) if topic is not None else messages
-    if min_tasks:
+    min_tasks = min_tasks or int(messages.sparkSession.conf.get(PARSE_TASKS_CONF, "0"))
+    if min_tasks and not messages.isStreaming:
         src = src.repartition(min_tasks, "partition", "offset")
     src = src.select(
         "topic", "partition", "offset",
