@@ -8,19 +8,18 @@ than independent hashes, which makes estimates sharper.
 
 Documents that agree on a whole band of places share a bucket. First each is
 compared with its buckets' smallest document. Where that leaves a bucket with
-several groups, the signatures show each document's most similar partners in
-other groups. Likely pairs are confirmed on the full shingle sets, and this goes
-on, with ever more partners per document, until no likely pair between two
-groups is untested. So copies never have to be expanded into all their pairs.
+several groups, tasks compare the documents of different groups block by block:
+pairs with similar signatures are confirmed on the full shingle sets, and only
+links that join two groups leave the task. So pairs are never written out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelens.llm.components import components
@@ -29,7 +28,8 @@ from edgelens.llm.textbytes import blocks, mix, seeds, shingles, texts, word_has
 
 BANDS, ROWS = 32, 6
 PLACES = BANDS * ROWS
-BUCKET_BLOCK = 2048
+# Documents of a bucket are compared in blocks of about this many shingles.
+BLOCK_SHINGLES = 1 << 20
 TURNS = seeds(PLACES, 5)
 
 
@@ -114,30 +114,41 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def likely_partners(rows: pa.Table, partners: int, least: float) -> pa.Table:
-    """Each document's most similar ``partners`` from other groups in one bucket.
+def new_links(rows: pa.Table, percent: int, least: float) -> pa.Table:
+    """Links (a, b) that join the groups of one unit of work, at most one for each group that they join.
 
-    ``rows`` has id, component, signature and side (0, or 1 and 2 if only pairs
-    between the sides count). Pairs agree on at least ``least`` of all places.
-    ``more`` says that a document has further such partners.
+    ``rows`` has key, keys (all buckets of a document), id, component, signature,
+    shingles and side (0, or 1 and 2 if only pairs between the sides count). A
+    pair is looked at in the first bucket that it shares, and only while its ends
+    are in different groups. Those whose signatures agree on at least ``least`` of
+    all places are compared by their full sets.
     """
-    ids, group, side = (rows[c].to_numpy() for c in ("id", "component", "side"))
+    ids, group, side = (rows[c].to_numpy().copy() for c in ("id", "component", "side"))
     signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    found, more = [np.zeros((0, 2), np.int64)], False
-    for i in range(len(ids)):
-        others = np.flatnonzero((group != group[i]) & ((side == 0) | (side != side[i])))
-        alike = np.count_nonzero(signs[others] == signs[i], axis=1)
-        likely = alike >= least * signs.shape[1]
-        others, alike = others[likely], alike[likely]
-        best = ids[others[np.lexsort((ids[others], -alike))[:partners]]]
-        more |= len(others) > partners
-        found.append(np.column_stack([np.maximum(best, ids[i]), np.minimum(best, ids[i])]))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more": np.full(len(pairs), more)})
-
-
-def _search(partners: int, least: float) -> Callable[[pa.Table], pa.Table]:
-    return lambda rows: likely_partners(rows, partners, least)
+    keys = [frozenset(k) for k in rows["keys"].to_pylist()]
+    sets = [s.values.to_numpy().view(np.uint64) for s in rows["shingles"]]
+    sizes, key = np.array([len(s) for s in sets]), rows["key"][0].as_py()
+    found = []
+    for i in range(len(ids) - 1):
+        rest = slice(i + 1, None)
+        fits = (group[rest] != group[i]) & ((side[rest] == 0) | (side[rest] != side[i]))
+        fits &= 100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])
+        others = i + 1 + np.flatnonzero(fits)
+        others = others[np.count_nonzero(signs[others] == signs[i], axis=1) >= least * signs.shape[1]]
+        others = [j for j in others.tolist() if min(keys[i] & keys[j]) == key]
+        if not others:
+            continue
+        theirs = np.concatenate([sets[j] for j in others])
+        place = np.minimum(np.searchsorted(sets[i], theirs), sizes[i] - 1)
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        common = np.add.reduceat((sets[i][place] == theirs).astype(np.int64), starts)
+        linked = 100 * common >= percent * (sizes[i] + sizes[others] - common)
+        for j in np.array(others)[linked].tolist():
+            if group[j] != group[i]:
+                found.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def alike(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
@@ -167,33 +178,43 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return common.where(100 * F.col("c") >= percent * (F.col("n") - F.col("c"))).select("a", "b").distinct()
 
 
-def open_buckets(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The rows of all buckets that still hold several groups, dealt into blocks that a task can compare.
+def open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of all buckets that still hold several groups, dealt into units that a task can compare.
 
-    A large bucket is cut into blocks of about BUCKET_BLOCK documents, and each
-    pair of blocks is a unit of work.
+    In each bucket, documents of the smallest document's group are settled among
+    themselves. Settled and other documents are cut into blocks of about
+    BLOCK_SHINGLES. The units are all pairs of blocks but those of two settled
+    ones, so one large group with a few strangers costs about one pass over it.
     """
-    rows = members.withColumn("component", F.col("id"))
-    if groups is not None:
-        rows = members.join(groups, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
+    rows = members.join(groups, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
+    lows = groups.select(F.col("id").alias("low"), F.col("component_id").alias("low_component"))
+    rows = rows.join(lows, "low", "left").withColumn(
+        "settled", F.col("component") == F.coalesce("low_component", "low")
+    )
+    weight = F.col("n_shingles") + PLACES
+
+    def count(which: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(F.when(which, weight)), F.lit(0)) / BLOCK_SHINGLES).cast("int")
+
     several = (
         rows.groupBy("key")
-        .agg(F.count("id").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("n > 2 and low < high")
-        .select("key", F.ceil(F.col("n") / BUCKET_BLOCK).cast("int").alias("blocks"))
+        .agg(count(F.col("settled")).alias("settled_blocks"), count(~F.col("settled")).alias("blocks"))
+        .where("blocks > 0")
     )
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("settled"), F.col("settled_blocks")).otherwise(F.col("blocks")))
+    # Settled blocks are numbered below zero: -1, -2 and so on.
+    own = F.when(F.col("settled"), -1 - own).otherwise(own).cast("int")
+    lowest = F.when(F.col("settled"), F.lit(0)).otherwise(-F.col("settled_blocks"))
     return (
         rows.join(several, "key")
         .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(lowest, F.col("blocks") - 1)))
         .select(
             "key",
             F.least("own", "other").alias("first"),
             F.greatest("own", "other").alias("second"),
             "id",
             "component",
-            "signature",
             F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
         )
     )
@@ -229,32 +250,28 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     members = cut(keys.join(buckets.select("key", "low"), "key"))
     signatures = cut(
-        singles.select("id", "signature").join(members.select("id").distinct(), "id").dropDuplicates(["id"])
+        singles.join(members.select("id").distinct(), "id")
+        .select("id", "n_shingles", "signature")
+        .dropDuplicates(["id"])
     )
     pairs = members.where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    tested = cut(alike(pairs, signatures, least))
-    links = cut(confirmed(tested, docs, percent))
-    members = cut(members.select("key", "id").join(signatures, "id"))
-    groups, partners = components(links), 4
-    while True:
-        search = _search(partners, least)
-        found = cut(
-            open_buckets(members, groups)
-            .groupBy("key", "first", "second")
-            .applyInArrow(search, "a long, b long, more boolean")
-            .groupBy("a", "b")
-            .agg(F.max("more").alias("more"))
-        )
-        fresh = cut(found.select("a", "b").join(tested, ["a", "b"], "left_anti"))
-        if not fresh.isEmpty():
-            more_links = cut(confirmed(fresh, docs, percent))
-            tested = tested.unionByName(fresh)
-            if not more_links.isEmpty():
-                links = links.unionByName(more_links)
-                groups = components(links)
-        elif found.where("more").isEmpty():
-            break
-        partners *= 4
+    links = cut(confirmed(alike(pairs, signatures, least), docs, percent))
+    groups = components(links)
+    units = cut(open_buckets(members.join(signatures.select("id", "n_shingles"), "id"), groups))
+    wanted = cut(units.select(F.col("id").alias("doc_id")).distinct())
+    sets = shingle_sets(docs.join(small(wanted), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+    compared = (
+        sets.withColumnRenamed("doc_id", "id")
+        .join(signatures.select("id", "signature"), "id")
+        .join(members.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
+    )
+    more_links = cut(
+        units.join(compared, "id")
+        .groupBy("key", "first", "second")
+        .applyInArrow(lambda rows: new_links(rows, percent, least), "a long, b long")
+    )
+    if not more_links.isEmpty():
+        groups = components(links.unionByName(more_links))
     ids = F.coalesce("component_id", "id", "doc_id")
     return (
         known.select("doc_id", "n_shingles", "same")
