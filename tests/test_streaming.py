@@ -125,3 +125,54 @@ def test_lookup_cache_stream_keeps_bounded_table(spark, tmp_path):
     assert cache[OWNER]["value"] == "Known Owner" and not cache[OWNER]["failed"]
     stats = sorted(tuple(r)[1:] for r in spark.read.parquet(f"{root}/stats").drop("batch_id").collect())
     assert sorted(stats) == sorted([(2, 0, 2, 1), (1, 1, 0, 0), (1, 0, 1, 0)])
+
+
+def test_views_count_a_play_once_and_judge_lateness_by_the_minute(spark, tmp_path):
+    from edgelens.streaming import views
+
+    src_dir = tmp_path / "in"
+    src_dir.mkdir()
+
+    def rec(play, minutes, seconds=0):
+        return json.dumps({**_cdn(_ts(minutes, seconds)), "query": f"pbs={play}"})
+
+    batches = [
+        [rec("p1", 1, 40)],
+        # A minute and more behind the latest request, but minute 0 is not final.
+        [rec("p2", 0, 5)],
+        [rec("p3", 5)],
+        [rec("p3", 5, 10)],
+        # Minute 0 was written with the file before.
+        [rec("p4", 0, 30)],
+        # The same play after a pause of five hours.
+        [rec("p1", 301), rec("p5", 301)],
+        [rec("p6", 310)],
+        [rec("p6", 311)],
+    ]
+    _write_batches(spark, str(src_dir), batches)
+    out = str(tmp_path / "out")
+    views.start_views_stream(parquet_stream(spark, str(src_dir), 1), out, str(tmp_path / "ck")).awaitTermination()
+    got = sorted((r["window_start"].timestamp(), r["views"]) for r in views.read_views(spark, out).collect())
+    assert [(round(t - _ts(0)) // 60, n) for t, n in got] == [(0, 1), (1, 1), (5, 1), (301, 1)]
+
+
+def test_running_sessions_stay_open_and_keep_earlier_uses_of_an_id(spark, tmp_path, monkeypatch):
+    src_dir = tmp_path / "in"
+    src_dir.mkdir()
+    monkeypatch.setattr(sessions, "COMPACT_EVERY", 2)
+
+    batches = [
+        [_event("a", "sessionOpen", 0), _event("b", "sessionOpen", 1)],
+        [_event("a", "sessionClose", 10)],
+        [_event("c", "sessionOpen", 200)],
+        [_event("a", "sessionOpen", 300)],
+        [_event("a", "sessionProgress", 305), _event("d", "sessionOpen", 306)],
+    ]
+    _write_batches(spark, str(src_dir), batches, topic="sessions")
+    out = str(tmp_path / "out")
+    source = parquet_stream(spark, str(src_dir), 1)
+    sessions.start_session_updates(source, out, str(tmp_path / "ck")).awaitTermination()
+    got = sorted((r["session_id"], r["duration_s"], r["events"], r["end_reason"])
+                 for r in sessions.current_sessions(spark, out).collect())
+    assert got == [("a", 300, 2, "open"), ("a", 600, 2, "close"), ("b", 3600, 1, "timeout"),
+                   ("c", 3600, 1, "timeout"), ("d", 0, 1, "open")]
