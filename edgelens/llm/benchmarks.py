@@ -3,7 +3,9 @@
 Numbers, names and units become typed placeholders. Documents and benchmark
 items are compared by windows of the resulting words, joined on their hash. A
 copied question whose values were exchanged still matches; its values must then
-map one to one onto the item's, or the likeness is a common phrase's.
+map one to one onto the item's, or the likeness is a common phrase's. Values are
+compared per alignment, the distance between a window's place in the document
+and in the item, so that other questions in the same document don't interfere.
 """
 
 from __future__ import annotations
@@ -68,6 +70,33 @@ def template_windows(text: Column, width: int, step: int, slots: bool) -> Column
     return _once(marked_words(text), lambda words: _once(template(words), lambda plain: windows(words, plain)))
 
 
+def _one_to_one(pairs: Column) -> Column:
+    """Whether distinct ``pairs`` of slot values give each value one partner."""
+    return (F.size(pairs) == F.size(F.array_distinct(pairs["item_values"]))) & (
+        F.size(pairs) == F.size(F.array_distinct(pairs["values"]))
+    )
+
+
+def _agreeing_windows(alignments: Column) -> Column:
+    """How many of the item's windows the alignments hold whose slot values map one to one together.
+
+    Alignments (found, pairs) are joined in their order; one that contradicts those before it is left out.
+    """
+
+    def join(known: Column, new: Column) -> Column:
+        def with_new(pairs: Column) -> Column:
+            joined = F.struct(F.array_union(known["found"], new["found"]).alias("found"), pairs.alias("pairs"))
+            return F.when(_one_to_one(pairs), joined).otherwise(known)
+
+        return _once(F.array_union(known["pairs"], new["pairs"]), with_new)
+
+    nothing = F.struct(
+        F.array().cast("array<int>").alias("found"),
+        F.array().cast("array<struct<item_values:string,values:string>>").alias("pairs"),
+    )
+    return F.aggregate(alignments, nothing, join, lambda known: F.size(known["found"]))
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, width: int = 6, step: int = 3, min_share: float = 0.5
 ) -> DataFrame:
@@ -75,15 +104,18 @@ def benchmark_matches(
 
     A pair is found wherever ``width + step - 1`` template words in a row agree,
     and reported if the document holds at least ``min_share`` of the item's
-    windows and the slot values map one to one. Returns doc_id, ``text_hash``
-    (xxhash64 of the text; it tells apart rows that share an id), item_id and
-    ``share``. Items with fewer than ``width + step - 1`` words, null and empty
-    texts match nothing; repeated rows count once.
+    windows in alignments whose slot values map one to one. The longest
+    alignment comes first; others, as after an inserted word, add to it unless
+    they contradict it. Returns doc_id, ``text_hash`` (xxhash64 of the text; it
+    tells apart rows that share an id), item_id and ``share``. Items with fewer
+    than ``width + step - 1`` words, null and empty texts match nothing;
+    repeated rows count once.
     """
     least = width + step - 1
     items = benchmark.select("item_id", "text").distinct().where(F.size(marked_words(F.col("text"))) >= least)
+    item = F.struct("item_id", F.xxhash64("text").alias("item_hash")).alias("item")
     windows = cut(
-        items.select("item_id", F.inline(template_windows(F.col("text"), width, 1, True))).withColumnsRenamed(
+        items.select(item, F.inline(template_windows(F.col("text"), width, 1, True))).withColumnsRenamed(
             {"at": "item_at", "values": "item_values"}
         )
     )
@@ -97,24 +129,25 @@ def benchmark_matches(
     same = rows["doc_id"].eqNullSafe(touched["doc_id"]) & (rows["text_hash"] == touched["text_hash"])
     suspects = rows.join(small(touched), same, "left_semi").distinct()
     found = suspects.select("doc_id", "text_hash", F.inline(template_windows(F.col("text"), width, 1, True)))
-    matches = found.join(small(windows), "key")
-    pair = F.explode_outer(F.arrays_zip("item_values", "values"))
-    values = matches.select("doc_id", "text_hash", "item_id", "item_at", pair.alias("pair"))
-    total = windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
-    return (
-        values.groupBy("doc_id", "text_hash", "item_id")
+    alignments = (
+        found.join(small(windows), "key")
+        .groupBy("doc_id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.size(F.collect_set("item_at")).alias("found"),
-            F.collect_set("pair").alias("pairs"),
+            F.collect_set("item_at").alias("found"),
+            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("pairs"),
         )
-        .join(small(total), "item_id")
-        .withColumn("share", F.col("found") / F.col("windows"))
-        .where(
-            (F.col("share") >= min_share)
-            & (F.size("pairs") == F.size(F.array_distinct("pairs.item_values")))
-            & (F.size("pairs") == F.size(F.array_distinct("pairs.values")))
-        )
-        .select("doc_id", "text_hash", "item_id", "share")
+        .where(_one_to_one(F.col("pairs")))
+    )
+    longest_first = F.array_sort(F.collect_list(F.struct((-F.size("found")).alias("rank"), "shift", "found", "pairs")))
+    total = windows.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
+    return (
+        alignments.groupBy("doc_id", "text_hash", "item")
+        .agg(longest_first.alias("alignments"))
+        .join(small(total), "item")
+        .withColumn("share", _agreeing_windows(F.col("alignments")) / F.col("windows"))
+        .where(F.col("share") >= min_share)
+        .groupBy("doc_id", "text_hash", "item.item_id")
+        .agg(F.max("share").alias("share"))
     )
 
 

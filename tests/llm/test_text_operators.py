@@ -135,6 +135,18 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark, docs_of):
     assert benchmarks.benchmark_matches(docs_of([]), benchmark).count() == 0
 
 
+def test_benchmark_copies_are_judged_where_they_stand(spark, docs_of):
+    series = "which number comes next after 2, 4, 8, 16, 32, 64, 128, 256, 512"
+    question = "a farmer sells 12 baskets of ripe plums on monday and 30 baskets of pears on friday"
+    other = question.replace("12", "30").replace("30 baskets of pears", "7 baskets of pears")
+    longer = question.replace("plums on", "plums and figs on")
+    benchmark = spark.createDataFrame([(1, series), (2, question)], "item_id long, text string")
+    stray = "she sells 99 baskets of ripe plums on monday"
+    texts = [series, f"{question}. {prose(9)}. {other}", f"{question}. {prose(40)}. {stray}", longer, stray]
+    found = benchmarks.benchmark_matches(docs_of(texts), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 2), (2, 2), (3, 2)]
+
+
 def test_token_lengths_and_suffix_sums(docs_of):
     rank_file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
     if not os.path.exists(rank_file):
