@@ -70,6 +70,33 @@ def template_windows(text: Column, width: int, step: int, slots: bool) -> Column
     return _once(marked_words(text), lambda words: _once(template(words), lambda plain: windows(words, plain)))
 
 
+def whole_windows(text: Column, lengths: list[int], slots: bool) -> Column:
+    """Like ``template_windows``, with a window of each of the ``lengths`` at every word.
+
+    A mark on the first word is left out, as it depends on the text before it.
+    Where half of the words or more are slots, the template alone says too
+    little, and the hash is that of the words themselves.
+    """
+
+    def windows(words: Column) -> Column:
+        def window(at: Column, length: int) -> Column:
+            def described(inside: Column) -> Column:
+                values = F.filter(inside, _is_slot)
+                key = F.xxhash64(F.when(2 * F.size(values) < length, template(inside)).otherwise(inside)).alias("key")
+                return F.struct(at.alias("at"), key, *([values.alias("values")] if slots else []))
+
+            first = F.translate(F.get(words, at - 1), NAME + UNIT, "")
+            return _once(F.concat(F.array(first), F.slice(words, at + 1, length - 1)), described)
+
+        def of_length(length: int) -> Column:
+            starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
+            return F.coalesce(F.transform(starts, lambda at: window(at, length)), F.array())
+
+        return F.concat(*(of_length(length) for length in lengths))
+
+    return _once(marked_words(text), windows)
+
+
 def _one_to_one(pairs: Column) -> Column:
     """Whether distinct ``pairs`` of slot values give each value one partner."""
     return (F.size(pairs) == F.size(F.array_distinct(pairs["item_values"]))) & (
@@ -106,29 +133,38 @@ def benchmark_matches(
     and reported if the document holds at least ``min_share`` of the item's
     windows in alignments whose slot values map one to one. The longest
     alignment comes first; others, as after an inserted word, add to it unless
-    they contradict it. Returns doc_id, ``text_hash`` (xxhash64 of the text; it
-    tells apart rows that share an id), item_id and ``share``. Items with fewer
-    than ``width + step - 1`` words, null and empty texts match nothing;
-    repeated rows count once.
+    they contradict it. An item of at most that many words is also looked for as
+    a whole, at every place. Returns doc_id, ``text_hash`` (xxhash64 of the text;
+    it tells apart rows that share an id), item_id and ``share``. Null texts and
+    texts without words match nothing; repeated rows count once.
     """
     least = width + step - 1
-    items = benchmark.select("item_id", "text").distinct().where(F.size(marked_words(F.col("text"))) >= least)
-    item = F.struct("item_id", F.xxhash64("text").alias("item_hash")).alias("item")
-    windows = cut(
-        items.select(item, F.inline(template_windows(F.col("text"), width, 1, True))).withColumnsRenamed(
-            {"at": "item_at", "values": "item_values"}
-        )
-    )
+    items = cut(benchmark.select("item_id", "text", F.size(marked_words(F.col("text"))).alias("words")).distinct())
+    lengths = sorted(r.words for r in items.where(F.col("words").between(1, least)).select("words").distinct().collect())
+
+    def all_windows(text: Column, step: int, slots: bool) -> Column:
+        parts = [template_windows(text, width, step, slots), *([whole_windows(text, lengths, slots)] if lengths else [])]
+        return F.concat(*(F.coalesce(part, F.array()) for part in parts))
+
+    def item_windows(rows: DataFrame, whole: bool, found: Column) -> DataFrame:
+        item = F.struct("item_id", F.xxhash64("text").alias("item_hash"), F.lit(whole).alias("whole")).alias("item")
+        return rows.select(item, F.inline(found)).withColumnsRenamed({"at": "item_at", "values": "item_values"})
+
+    windows = item_windows(items.where(F.col("words") >= least), False, template_windows(F.col("text"), width, 1, True))
+    for length in lengths:
+        short = items.where(F.col("words") == length)
+        windows = windows.unionByName(item_windows(short, True, whole_windows(F.col("text"), [length], True)))
+    windows = cut(windows)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     touched = cut(
-        rows.select("doc_id", "text_hash", F.inline(template_windows(F.col("text"), width, step, False)))
+        rows.select("doc_id", "text_hash", F.inline(all_windows(F.col("text"), step, False)))
         .join(small(windows.select("key").distinct()), "key", "left_semi")
         .select("doc_id", "text_hash")
         .distinct()
     )
     same = rows["doc_id"].eqNullSafe(touched["doc_id"]) & (rows["text_hash"] == touched["text_hash"])
     suspects = rows.join(small(touched), same, "left_semi").distinct()
-    found = suspects.select("doc_id", "text_hash", F.inline(template_windows(F.col("text"), width, 1, True)))
+    found = suspects.select("doc_id", "text_hash", F.inline(all_windows(F.col("text"), 1, True)))
     alignments = (
         found.join(small(windows), "key")
         .groupBy("doc_id", "text_hash", "item", (F.col("at") - F.col("item_at")).alias("shift"))

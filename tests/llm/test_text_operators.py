@@ -147,6 +147,15 @@ def test_benchmark_copies_are_judged_where_they_stand(spark, docs_of):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 2), (2, 2), (3, 2)]
 
 
+def test_short_benchmark_items_are_found_whole(spark, docs_of):
+    items = ["What is the capital of France?", "What is 2 + 3?", "Name all seven oceans", "Who wrote the long book about Anna Berg?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [*(f"{prose(n)} {item} {prose(5)}" for n, item in enumerate(items, 7)), items[0].replace("France", "Peru")]
+    texts += ["What is 7 + 9?", "What is the capital of", prose(40), *ODD]
+    found = benchmarks.benchmark_matches(docs_of(texts), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)]
+
+
 def test_token_lengths_and_suffix_sums(docs_of):
     rank_file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
     if not os.path.exists(rank_file):
