@@ -18,6 +18,8 @@ from edgelens.llm.lineage import small
 from edgelens.runtime import fresh_dir
 
 EXAMPLES = 8192
+# Tokens wanted of each kind of text that is left for mixing, as a share of all present tokens.
+TARGETS = {"clean": 0.95, "noisy": 0.05}
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -62,10 +64,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the kinds of text reach their target weights."""
-    labels = mixing.domain_labels(spark.read.parquet(f"{data_dir}/labels.parquet"))
+    """Repeat or leave out documents so that clean and noisy text reach their target weights.
+
+    Toxic text has no weight, as it was dropped before; nothing is learned from it here.
+    """
+    labels = mixing.domain_labels(spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic = 0"))
     examples = labelled_texts(docs, labels, "domain", EXAMPLES)
-    rates = mixing.mixing_rates(_packed(docs), examples, mixing.DEFAULT_TARGETS, keep=["row"])
+    rates = mixing.mixing_rates(_packed(docs), examples, TARGETS, keep=["row"])
     return rates.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 

@@ -2,9 +2,10 @@
 
 A classifier learned from a labelled table gives every document a probability
 for each domain. Each document then gets a nonnegative rate (how often it is used)
-such that the expected number of tokens per domain comes as near as possible
-to its target. The rates solve a least-squares problem by projected gradient: an
-iteration only moves one number per domain between the driver and the tasks.
+such that the expected number of tokens per domain meets its target. Of all
+such rates, those nearest to one use of every document are found by Newton's
+method on the dual problem, which has one price per domain: an iteration only
+moves a small matrix between the driver and the tasks.
 """
 
 from __future__ import annotations
@@ -99,47 +100,62 @@ def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int, keep:
     return docs.select(*keep, "text").mapInArrow(classify, schema)
 
 
-def replay(posterior: np.ndarray, steps: np.ndarray, most: float) -> np.ndarray:
-    """The rates after the given gradient steps, starting from one use of every document."""
-    rates = np.ones(len(posterior))
-    for step in steps:
-        rates = np.clip(rates - posterior @ step, 0, most)
-    return rates
+def document_rates(posterior: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """The rate of each document: one use, moved by the prices of its domains, and never below zero."""
+    return np.maximum(1 + posterior @ prices, 0)
 
 
-def fit_rates(posteriors: DataFrame, targets: np.ndarray, most: float, steps: int, tolerance: float = 1e-3) -> np.ndarray:
-    """Gradient steps that bring the domains' expected tokens to ``targets`` (shares of all present tokens).
+def fit_prices(posteriors: DataFrame, targets: Mapping[str, float], steps: int = 60, tolerance: float = 1e-3) -> np.ndarray:
+    """Prices at which the domains' expected tokens meet ``targets`` (shares of all present tokens).
 
-    A document's rate depends only on its posterior and the steps so far, so
-    the tasks replay the steps and no rate is ever stored or shuffled.
+    A document's rate depends only on its posterior and the prices, so no rate
+    is ever stored or shuffled. Raises ValueError if the documents cannot be
+    mixed to the targets, as when none belongs to a wanted domain.
     """
-    domains = len(targets)
-    start = _domain_tokens(posteriors, np.zeros((0, domains)), most)
-    total = max(start.sum(), 1.0)
-    size = np.maximum(start / total, 1e-6)
-    history: list[np.ndarray] = []
-    reached = start / total
-    for _ in range(steps if start.sum() else 0):
-        if np.abs(reached - targets).sum() < tolerance:
+    wanted = np.array(list(targets.values()), float)
+    prices = np.zeros((1, len(wanted)))
+    least = np.inf
+    for _ in range(steps):
+        tokens, losses, reached, curves = _domain_sums(posteriors, prices)
+        if not tokens:
+            return prices[0]
+        losses = losses - prices @ wanted
+        best = int(np.argmin(losses))
+        if np.abs(reached[best] - wanted).sum() < tolerance:
+            return prices[best]
+        if losses[best] >= least:
             break
-        history.append((reached - targets) / size)
-        before, reached = reached, _domain_tokens(posteriors, np.array(history), most) / total
-        if np.abs(before - reached).sum() < tolerance / 10:
-            break
-    return np.array(history).reshape(-1, domains)
+        least, now = losses[best], prices[best]
+        # Damped where few documents are in use, and tried at several lengths in one pass.
+        curve = curves[best] + 1e-9 * np.eye(len(wanted))
+        step = np.linalg.solve(curve, wanted - reached[best])
+        prices = now + step * 4.0 ** np.arange(1, -9, -1)[:, None]
+    shares = ", ".join(f"{name}: {got:.4f} of {share:.4f}" for (name, share), got in zip(targets.items(), reached[best], strict=True))
+    raise ValueError(f"The documents cannot be mixed to the target shares; reached {shares}")
+
 
+def _domain_sums(posteriors: DataFrame, prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens, and for each row of ``prices`` half the squared rates, the domains' tokens and their slopes, per token."""
+    tries, domains = prices.shape
+    width = 1 + domains + domains**2
 
-def _domain_tokens(posteriors: DataFrame, steps: np.ndarray, most: float) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(steps.shape[1])
+        total = np.zeros(1 + tries * width)
         for batch in batches:
-            p = _matrix(batch.column("posterior"), steps.shape[1])
-            total += (replay(p, steps, most) * batch.column("n_tokens").to_numpy()) @ p
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(total)], ["domain", "tokens"])
-
-    rows = posteriors.select("n_tokens", "posterior").mapInArrow(add, "domain long, tokens double")
-    found = rows.groupBy("domain").agg(F.sum("tokens").alias("tokens")).toPandas().set_index("domain")["tokens"]
-    return found.reindex(range(steps.shape[1]), fill_value=0.0).to_numpy(float)
+            p, n = _matrix(batch.column("posterior"), domains), batch.column("n_tokens").to_numpy()
+            total[0] += n.sum()
+            for i, price in enumerate(prices):
+                rate = document_rates(p, price)
+                used = p * (n * (rate > 0))[:, None]
+                sums = [[(n * rate**2).sum() / 2], (n * rate) @ p, (used.T @ p).ravel()]
+                total[1 + i * width : 1 + (i + 1) * width] += np.concatenate(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(total)], ["place", "total"])
+
+    rows = posteriors.select("n_tokens", "posterior").mapInArrow(add, "place long, total double")
+    found = rows.groupBy("place").agg(F.sum("total").alias("total")).toPandas().set_index("place")["total"]
+    sums = found.reindex(range(1 + tries * width), fill_value=0.0).to_numpy(float)
+    each = sums[1:].reshape(tries, width) / max(sums[0], 1.0)
+    return sums[0], each[:, 0], each[:, 1 : 1 + domains], each[:, 1 + domains :].reshape(tries, domains, domains)
 
 
 def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
@@ -150,26 +166,24 @@ def mixing_rates(
     docs: DataFrame,
     examples: DataFrame,
     targets: Mapping[str, float],
-    most: float = 4.0,
-    steps: int = 40,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """How often to use every row of ``docs`` (doc_id, text) to reach the ``targets``.
 
     ``targets`` maps each domain, in the order of the examples' labels, to its
-    wanted tokens as a share of all present tokens. ``most`` bounds a
-    document's rate. Returns the ``keep`` columns, n_tokens, posterior, ``rate`` and ``copies``:
+    wanted tokens as a share of all present tokens; targets that cannot be
+    reached raise ValueError. Returns the ``keep`` columns, n_tokens, posterior, ``rate`` and ``copies``:
     the rate rounded up or down by the document's hash, so that copies match
     the rates on average. A text without words has no tokens and keeps the rate
     that its posterior gives. Repeated rows are kept.
     """
     docs = docs.withColumn("hash", F.xxhash64("doc_id"))
     posteriors = cut(domain_posteriors(docs, examples, len(targets), ["hash", *keep]))
-    history = fit_rates(posteriors, np.array(list(targets.values()), float), most, steps)
+    prices = fit_prices(posteriors, targets)
 
     def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate = replay(_matrix(batch.column("posterior"), len(targets)), history, most)
+            rate = document_rates(_matrix(batch.column("posterior"), len(targets)), prices)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
 
     chance = F.pmod("hash", F.lit(1 << 20)) / (1 << 20)
@@ -190,7 +204,17 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, data_dir: str, examples: int = 8192) -> DataFrame:
-    """Rate and copies of every document, for the default targets."""
+    """Rate and copies of every document, for the default targets.
+
+    A domain without a labelled example cannot be told apart, so its target
+    cannot be reached; ``unmet`` names such domains, and the others get their targets.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = domain_labels(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return mixing_rates(docs, labelled_texts(docs, labels, "domain", examples), DEFAULT_TARGETS)
+    known = labelled_texts(docs, labels, "domain", examples)
+    names = list(DEFAULT_TARGETS)
+    present = sorted(r.label for r in known.select("label").distinct().collect()) or list(range(len(names)))
+    place = F.array_position(F.array(*map(F.lit, present)), F.col("label")) - 1
+    targets = {names[i]: DEFAULT_TARGETS[names[i]] for i in present}
+    unmet = F.array(*(F.lit(name) for name in names if name not in targets)).cast("array<string>")
+    return mixing_rates(docs, known.withColumn("label", place.cast("int")), targets).withColumn("unmet", unmet)

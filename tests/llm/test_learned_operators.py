@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,6 +53,28 @@ def test_mixing_reaches_targets(docs_of):
     assert np.allclose(share.first(), [0.5, 0.5], atol=0.02) and rates.where("rate < 0").isEmpty()
 
 
+def test_mixing_reaches_rare_domains_or_says_so(docs_of):
+    kinds = [int(i % 20 == 0) for i in range(400)]
+    docs = docs_of([prose(80, ["zeta"] * 9 if k else ()) for k in kinds])
+    rates = mixing.mixing_rates(docs, labelled(docs, kinds), {"plain": 0.5, "zeta": 0.5})
+    share = rates.agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")[k]) / F.sum("n_tokens") for k in (0, 1)))
+    assert np.allclose(share.first(), [0.5, 0.5], atol=0.002)
+    plain = docs.where("doc_id % 20 > 0")
+    with pytest.raises(ValueError, match="zeta"):
+        mixing.mixing_rates(plain, labelled(docs, kinds), {"plain": 0.0, "zeta": 1.0})
+
+
+def test_mixture_names_domains_without_examples(spark, docs_of, tmp_path):
+    kinds = [(i, int(i % 8 > 0), int(i % 8 == 1)) for i in range(240)]
+    docs = docs_of([prose(80, ["zeta"] * 9 if not quality else ["vile"] * 9 if toxic else ()) for _, quality, toxic in kinds])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(kinds, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rates = mixing.document_mixture(spark, str(tmp_path))
+    share = rates.agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")[k]) / F.sum("n_tokens") for k in range(3)))
+    assert np.allclose(share.first(), [0.93, 0.05, 0.015], atol=0.002)
+    assert rates.select("unmet").distinct().collect()[0].unmet == ["noisy and toxic"]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.vstack([rng.standard_normal((900, 8)) + 4 * rng.standard_normal((1, 8)) * (i % 2) for i in range(2)])
