@@ -117,18 +117,26 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_in(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int) -> pd.DataFrame:
-    """Exact ``k`` nearest rows of ``x`` for each query; ties go to the smaller id, a query's own id is left out."""
-    norms, found = (x * x).sum(1), []
-    keep = min(k, len(x) - 1)
+    """Exact ``k`` nearest ids for each query, each by its nearest row of ``x``.
+
+    Ties go to the smaller id, and a query's own id is left out.
+    """
+    norms, found, last = (x * x).sum(1), [], len(x) - 1
     for first in range(0, len(q), 256):
         some = q[first : first + 256]
         rough = norms[None] - 2 * some @ x.T
         for i, (row, own) in enumerate(zip(rough, query_ids[first : first + 256], strict=True)):
-            # One row more than wanted, for the query itself, and all that rounding could have misplaced.
-            limit = np.partition(row, keep)[keep] + 1e-9 * (1 + norms.max() + (some[i] ** 2).sum())
-            near = np.flatnonzero((row <= limit) & (ids != own))
+            slack, keep = 1e-9 * (1 + norms.max() + (some[i] ** 2).sum()), min(k, last)
+            while True:
+                # One row more than wanted, for the query itself, and all that rounding could have misplaced.
+                near = np.flatnonzero((row <= np.partition(row, keep)[keep] + slack) & (ids != own))
+                if keep == last or len(np.unique(ids[near])) >= k:
+                    break
+                # Rows that share an id took the places of others.
+                keep = min(2 * keep + 1, last)
             score = np.sqrt(((x[near] - some[i]) ** 2).sum(1))
-            best = np.lexsort((ids[near], score))[:k]
+            order = np.lexsort((ids[near], score))
+            best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]]
             found.append((np.full(len(best), own), ids[near][best], score[best]))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [[], [], []]
     return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], columns, strict=True)))

@@ -93,6 +93,15 @@ def test_nearest_vectors_against_brute_force(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 40] == list(range(50, 60))
 
 
+def test_repeated_vectors_take_no_places():
+    rng = np.random.default_rng(4)
+    x, ids = rng.standard_normal((200, 8)), np.arange(200)
+    once = neighbours.nearest_in(ids, x, ids[:9], x[:9], 10)
+    for times in (2, 30):
+        again = neighbours.nearest_in(np.tile(ids, times), np.tile(x, (times, 1)), ids[:9], x[:9], 10)
+        assert len(once) == 90 and again.equals(once)
+
+
 def test_url_rules_and_templates(spark):
     urls = {
         1: ("http://Example.COM/en/1?x#y", "example.com", "/en/1", "example.com/en/", "block"),
