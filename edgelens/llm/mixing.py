@@ -2,10 +2,10 @@
 
 A classifier learned from a labelled table gives every document a probability
 for each domain. Each document then gets a nonnegative rate (how often it is used)
-such that the expected number of tokens per domain meets its target. Of all
-such rates, those nearest to one use of every document are found by Newton's
-method on the dual problem, which has one price per domain: an iteration only
-moves a small matrix between the driver and the tasks.
+such that the expected number of tokens per domain meets its target. The rates
+are found by projected gradient on the squared misses, starting from one use of
+every document. A gradient step has one number per domain, so tasks replay the
+steps for their documents and no rate is ever stored or shuffled.
 """
 
 from __future__ import annotations
@@ -76,10 +76,16 @@ def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int, keep:
                 ["doc_id", "buckets", "weights", "label"],
             )
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["doc_id"])
+        rows = [(np.array(row["buckets"], int), np.array(row["weights"], float)) for row in known]
+        fitted = fit_domains(rows, np.array([row["label"] for row in known], int), domains)
+        yield pa.RecordBatch.from_arrays([pa.array([fitted.tobytes()])], ["model"])
+
+    # The sample is bounded, so one task can learn from it; the driver only sees the model.
     schema = "doc_id long, buckets array<int>, weights array<double>, label int"
-    known = examples.select("doc_id", "text", "label").mapInArrow(featurise, schema).toPandas().sort_values("doc_id")
-    rows = [(np.array(f, int), np.array(x, float)) for f, x in zip(known["buckets"], known["weights"], strict=True)]
-    fitted = fit_domains(rows, known["label"].to_numpy(int), domains)
+    known = examples.select("doc_id", "text", "label").mapInArrow(featurise, schema)
+    fitted = np.frombuffer(known.repartition(1).mapInArrow(fit, "model binary").first().model).reshape(BUCKETS, domains)
     model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,62 +106,52 @@ def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int, keep:
     return docs.select(*keep, "text").mapInArrow(classify, schema)
 
 
-def document_rates(posterior: np.ndarray, prices: np.ndarray) -> np.ndarray:
-    """The rate of each document: one use, moved by the prices of its domains, and never below zero."""
-    return np.maximum(1 + posterior @ prices, 0)
+def document_rates(posterior: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The rate of each document after accelerated projected-gradient ``steps`` (one row of misses per step)."""
+    rate = ahead = np.ones(len(posterior))
+    momentum = 1.0
+    for misses in steps:
+        after = np.maximum(ahead - posterior @ misses, 0)
+        faster = (1 + (1 + 4 * momentum**2) ** 0.5) / 2
+        ahead = after + (momentum - 1) / faster * (after - rate)
+        rate, momentum = after, faster
+    return rate
 
 
-def fit_prices(posteriors: DataFrame, targets: Mapping[str, float], steps: int = 60, tolerance: float = 1e-3) -> np.ndarray:
-    """Prices at which the domains' expected tokens meet ``targets`` (shares of all present tokens).
+def fit_steps(
+    posteriors: DataFrame, targets: Mapping[str, float], steps: int = 80, tolerance: float = 1e-3
+) -> tuple[np.ndarray, list[str]]:
+    """Gradient steps whose rates bring the domains' expected tokens to ``targets``, and the targets not met.
 
-    A document's rate depends only on its posterior and the prices, so no rate
-    is ever stored or shuffled. Raises ValueError if the documents cannot be
-    mixed to the targets, as when none belongs to a wanted domain.
+    Targets are shares of all present tokens. A domain's squared miss is
+    weighted by the inverse of its present share, which makes a unit step safe
+    and lets rare domains keep pace.
     """
     wanted = np.array(list(targets.values()), float)
-    prices = np.zeros((1, len(wanted)))
-    least = np.inf
-    for _ in range(steps):
-        tokens, losses, reached, curves = _domain_sums(posteriors, prices)
-        if not tokens:
-            return prices[0]
-        losses = losses - prices @ wanted
-        best = int(np.argmin(losses))
-        if np.abs(reached[best] - wanted).sum() < tolerance:
-            return prices[best]
-        if losses[best] >= least:
-            break
-        least, now = losses[best], prices[best]
-        # Damped where few documents are in use, and tried at several lengths in one pass.
-        curve = curves[best] + 1e-9 * np.eye(len(wanted))
-        step = np.linalg.solve(curve, wanted - reached[best])
-        prices = now + step * 4.0 ** np.arange(1, -9, -1)[:, None]
-    shares = ", ".join(f"{name}: {got:.4f} of {share:.4f}" for (name, share), got in zip(targets.items(), reached[best], strict=True))
-    raise ValueError(f"The documents cannot be mixed to the target shares; reached {shares}")
-
-
-def _domain_sums(posteriors: DataFrame, prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, and for each row of ``prices`` half the squared rates, the domains' tokens and their slopes, per token."""
-    tries, domains = prices.shape
-    width = 1 + domains + domains**2
+    taken = np.zeros((0, len(wanted)))
+    present = _domain_shares(posteriors, taken)
+    reached = present
+    while np.abs(reached - wanted).sum() >= tolerance and len(taken) < steps and present.any():
+        taken = np.vstack([taken, (reached - wanted) / np.maximum(present, 1e-12)])
+        reached = _domain_shares(posteriors, taken)
+    missed = np.abs(reached - wanted) >= tolerance / 2 if present.any() else np.zeros(len(wanted), bool)
+    return taken, [f"{name}: {got:.4f} of {share:.4f}" for (name, share), got, bad in zip(targets.items(), reached, missed, strict=True) if bad]
+
+
+def _domain_shares(posteriors: DataFrame, steps: np.ndarray) -> np.ndarray:
+    """Each domain's expected tokens at the rates after ``steps``, as a share of all present tokens."""
+    domains = steps.shape[1]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + tries * width)
+        total = np.zeros(1 + domains)
         for batch in batches:
             p, n = _matrix(batch.column("posterior"), domains), batch.column("n_tokens").to_numpy()
-            total[0] += n.sum()
-            for i, price in enumerate(prices):
-                rate = document_rates(p, price)
-                used = p * (n * (rate > 0))[:, None]
-                sums = [[(n * rate**2).sum() / 2], (n * rate) @ p, (used.T @ p).ravel()]
-                total[1 + i * width : 1 + (i + 1) * width] += np.concatenate(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(total)], ["place", "total"])
+            total += np.concatenate([[n.sum()], (n * document_rates(p, steps)) @ p])
+        yield pa.RecordBatch.from_arrays([pa.array(range(1 + domains)), pa.array(total)], ["place", "total"])
 
     rows = posteriors.select("n_tokens", "posterior").mapInArrow(add, "place long, total double")
-    found = rows.groupBy("place").agg(F.sum("total").alias("total")).toPandas().set_index("place")["total"]
-    sums = found.reindex(range(1 + tries * width), fill_value=0.0).to_numpy(float)
-    each = sums[1:].reshape(tries, width) / max(sums[0], 1.0)
-    return sums[0], each[:, 0], each[:, 1 : 1 + domains], each[:, 1 + domains :].reshape(tries, domains, domains)
+    found = dict(rows.groupBy("place").agg(F.sum("total")).collect())
+    return np.array([found.get(k, 0.0) for k in range(1, 1 + domains)]) / max(found.get(0, 0.0), 1.0)
 
 
 def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
@@ -167,33 +163,61 @@ def mixing_rates(
     examples: DataFrame,
     targets: Mapping[str, float],
     keep: Sequence[str] = ("doc_id",),
+    strict: bool = True,
 ) -> DataFrame:
     """How often to use every row of ``docs`` (doc_id, text) to reach the ``targets``.
 
     ``targets`` maps each domain, in the order of the examples' labels, to its
-    wanted tokens as a share of all present tokens; targets that cannot be
-    reached raise ValueError. Returns the ``keep`` columns, n_tokens, posterior, ``rate`` and ``copies``:
-    the rate rounded up or down by the document's hash, so that copies match
-    the rates on average. A text without words has no tokens and keeps the rate
-    that its posterior gives. Repeated rows are kept.
+    wanted tokens as a share of all present tokens. Returns the ``keep``
+    columns, n_tokens, posterior, ``rate`` and ``copies``: the rate rounded up or
+    down by the document's hash, so that copies match the rates on average. A
+    text without words has no tokens and keeps the rate that its posterior
+    gives. Repeated rows are kept; an empty table gives no rows.
+
+    Targets that cannot be reached raise ValueError; unless ``strict``, the
+    nearest mixture is returned instead, and ``unmet`` names them in every row.
     """
     docs = docs.withColumn("hash", F.xxhash64("doc_id"))
     posteriors = cut(domain_posteriors(docs, examples, len(targets), ["hash", *keep]))
-    prices = fit_prices(posteriors, targets)
+    steps, missed = fit_steps(posteriors, targets)
+    if missed and strict:
+        raise ValueError(f"The documents cannot be mixed to the target shares; reached {', '.join(missed)}")
 
     def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate = document_rates(_matrix(batch.column("posterior"), len(targets)), prices)
+            rate = document_rates(_matrix(batch.column("posterior"), len(targets)), steps)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
 
     chance = F.pmod("hash", F.lit(1 << 20)) / (1 << 20)
     return (
         posteriors.mapInArrow(rates, extended(posteriors, posteriors.columns, "rate double"))
         .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+        .withColumn("unmet", F.array(*(F.lit(m.split(":")[0]) for m in missed)).cast("array<string>"))
         .drop("hash")
     )
 
 
+def mix_known_domains(
+    docs: DataFrame, examples: DataFrame, targets: Mapping[str, float], keep: Sequence[str] = ("doc_id",), strict: bool = True
+) -> DataFrame:
+    """:func:`mixing_rates` for the domains that have examples.
+
+    A domain without a labelled example cannot be told apart, so its target
+    cannot be reached: ``unmet`` names it, and the others get their targets.
+    Without any example every document is used once.
+    """
+    names = list(targets)
+    present = sorted(r.label for r in examples.select("label").distinct().collect())
+    missing = F.array(*(F.lit(name) for i, name in enumerate(names) if i not in present)).cast("array<string>")
+    if not present:
+        once = domain_posteriors(docs, examples, len(names), keep)
+        return once.withColumns({"rate": F.lit(1.0), "copies": F.lit(1), "unmet": missing})
+    place = F.array_position(F.array(*map(F.lit, present)), F.col("label")) - 1
+    known = examples.withColumn("label", place.cast("int"))
+    rates = mixing_rates(docs, known, {names[i]: targets[names[i]] for i in present}, keep, strict)
+    return rates.withColumn("unmet", F.concat("unmet", missing))
+
+
 # Tokens wanted of each kind of text, as a share of all present tokens.
 DEFAULT_TARGETS = {"clean": 0.93, "noisy": 0.05, "toxic": 0.015, "noisy and toxic": 0.005}
 
@@ -204,17 +228,7 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, data_dir: str, examples: int = 8192) -> DataFrame:
-    """Rate and copies of every document, for the default targets.
-
-    A domain without a labelled example cannot be told apart, so its target
-    cannot be reached; ``unmet`` names such domains, and the others get their targets.
-    """
+    """Rate and copies of every document, for the default targets; see :func:`mix_known_domains`."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = domain_labels(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    known = labelled_texts(docs, labels, "domain", examples)
-    names = list(DEFAULT_TARGETS)
-    present = sorted(r.label for r in known.select("label").distinct().collect()) or list(range(len(names)))
-    place = F.array_position(F.array(*map(F.lit, present)), F.col("label")) - 1
-    targets = {names[i]: DEFAULT_TARGETS[names[i]] for i in present}
-    unmet = F.array(*(F.lit(name) for name in names if name not in targets)).cast("array<string>")
-    return mixing_rates(docs, known.withColumn("label", place.cast("int")), targets).withColumn("unmet", unmet)
+    return mix_known_domains(docs, labelled_texts(docs, labels, "domain", examples), DEFAULT_TARGETS)

@@ -132,13 +132,12 @@ def template_purity(paths: DataFrame, z: float = 1.96, strength: float = 10.0) -
 
     nodes = paths.groupBy("host", "parent", "leaf").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
     overall = nodes.agg(
-        ((F.coalesce(F.sum("good"), F.lit(0)) + 0.5 * strength) / (F.coalesce(F.sum("labelled"), F.lit(0)) + strength)).alias("table_purity")
-    )
+        (F.coalesce(F.sum("good"), F.lit(0)) + 0.5 * strength) / (F.coalesce(F.sum("labelled"), F.lit(0)) + strength)
+    ).scalar()
     hosts = (
         nodes.groupBy("host")
         .agg(F.sum("good").alias("host_good"), F.sum("labelled").alias("host_labelled"))
-        .join(F.broadcast(overall))  # one row
-        .select("host", smoothed("host_good", "host_labelled", F.col("table_purity")).alias("host_purity"))
+        .select("host", smoothed("host_good", "host_labelled", overall).alias("host_purity"))
     )
     siblings = Window.partitionBy("host", "parent").orderBy("share", "leaf")
     share = smoothed("good", "labelled", F.col("host_purity"))

@@ -126,3 +126,23 @@ def test_pipeline_stages_keep_columns(spark, odd):
     for _, stage in corpus_pipeline.STAGES[:1] + corpus_pipeline.STAGES[2:4]:
         result = stage(spark, docs, odd)
         assert result.columns == docs.columns and 0 < result.count() <= docs.count()
+
+
+def test_pipeline_mixes_a_corpus_without_noisy_documents(spark, docs_of, tmp_path):
+    docs = docs_of([prose(60 + i % 7) for i in range(120)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    # Labels of documents that earlier stages dropped stay in the table.
+    labels = [(i, int(i < 120), 0) for i in range(140)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()
+    assert mixed and {tuple(r.unmet_targets) for r in mixed} == {("noisy",)}
+    no_examples = corpus_pipeline.mix(spark, docs_of([prose(60)] * 5, 500), str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in no_examples) == [500, 501, 502, 503, 504]
+
+
+def test_pipeline_keeps_one_of_each_group_of_near_duplicates(spark, docs_of, tmp_path):
+    base = prose(200)
+    docs = docs_of([base, base + " end", prose(200), *ODD, None]).withColumn("kept", F.lit("mine"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4, 5, 6, 7]
