@@ -20,6 +20,7 @@ from edgelens.runtime import fresh_dir
 EXAMPLES = 8192
 # Tokens wanted of each kind of text that is left for mixing, as a share of all present tokens.
 TARGETS = {"clean": 0.95, "noisy": 0.05}
+UNMET = "unmet_targets"
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -67,11 +68,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that clean and noisy text reach their target weights.
 
     Toxic text has no weight, as it was dropped before; nothing is learned from it here.
+    A corpus that cannot reach a target, as one without noisy documents, is mixed as
+    closely as it can be, and ``unmet_targets`` names the target.
     """
     labels = mixing.domain_labels(spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic = 0"))
     examples = labelled_texts(docs, labels, "domain", EXAMPLES)
-    rates = mixing.mixing_rates(_packed(docs), examples, TARGETS, keep=["row"])
-    return rates.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
+    rates = mixing.mix_known_domains(_packed(docs), examples, TARGETS, ["row"], strict=False)
+    copies = rates.select("row", "unmet", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return copies.select("row.*", F.col("unmet").alias(UNMET)) if UNMET not in docs.columns else copies.select("row.*")
 
 
 STAGES = [
