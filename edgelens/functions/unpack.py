@@ -107,11 +107,16 @@ def top_level_objects(text: Column) -> Column:
 
 
 def is_one_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object, apart from white space around it."""
+    """Whether a text is exactly one JSON object, apart from white space around it.
+
+    Most records hold no other object. Their two braces tell it already; only the
+    rest is matched against the pattern.
+    """
+    flat = text.startswith("{") & (F.locate("{", text, 2) == 0) & (F.locate("}", text) == F.length(text))
     whole = text.rlike(r"^\s*+" + object_pattern() + r"\s*+\z")
     trimmed = F.trim(text, F.lit(WHITESPACE))
     deep = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, True).when(deep, F.get(deep_objects(trimmed), F.lit(0)) == trimmed).otherwise(False)
+    return F.when(flat, True).when(whole, True).when(deep, F.get(deep_objects(trimmed), F.lit(0)) == trimmed).otherwise(False)
 
 
 def complete_elements(text: Column) -> Column:

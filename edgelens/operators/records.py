@@ -7,6 +7,8 @@ record_index) and broker time, so every later table can be traced back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,34 +43,45 @@ def record_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([f for f in RECORD_SCHEMA.fields if f.name in fields])
 
 
-def _parse_schema(fields: list[str] | None) -> T.StructType:
+def _parse_type(kind: T.DataType) -> T.DataType:
     """What the JSON reader is asked for: numbers as declared, strings as
     variants, so a string field holding another JSON type can be told apart
     (the reader would otherwise return that value's JSON text)."""
-    return T.StructType([
-        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
-        for f in record_schema(fields).fields
-    ])
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _parse_type(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_parse_type(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-def parse_record(text: Column, fields: list[str] | None = None) -> Column:
-    """Record JSON text -> struct of the declared fields (never inferred);
+def parse_record(text: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """Record JSON text -> struct of the schema's fields (never inferred);
     string fields arrive as variants, see :func:`declared_value`."""
-    return F.from_json(text, _parse_schema(fields), JSON_OPTIONS)
+    return F.from_json(text, _parse_type(schema), JSON_OPTIONS)
 
 
-def declared_value(parsed_field: Column, data_type: T.DataType) -> Column:
-    """The declared value of a parsed field: a string field is null unless
-    the JSON value was a string; numbers were typed by the reader."""
-    if isinstance(data_type, T.StringType):
-        return F.when(
-            F.schema_of_variant(parsed_field) == "STRING", F.variant_get(parsed_field, "$", "string")
-        )
-    return parsed_field
+def declared_value(parsed: Column, kind: T.DataType) -> Column:
+    """The declared value of a parsed field. A string is null unless the JSON
+    value was a string; numbers were typed by the reader. In an object each
+    field is judged by itself; an array with an element of another type is null."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(parsed) == "STRING", F.variant_get(parsed, "$", "string"))
+    if isinstance(kind, T.StructType):
+        fields = [declared_value(parsed[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
+        strings = F.transform(parsed, lambda e: declared_value(e, kind.elementType))
+        other = F.exists(parsed, lambda e: e.isNotNull() & ~F.schema_of_variant(e).isin("STRING", "VOID"))
+        return F.when(~other, strings)
+    return parsed
 
 
 def parse_records(
-    messages: DataFrame, topic: str | None = CDN_TOPIC, fields: list[str] | None = None, min_tasks: int | None = None
+    messages: DataFrame,
+    topic: str | None = CDN_TOPIC,
+    fields: list[str] | None = None,
+    min_tasks: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """One row per access-log record of the given topic's messages.
 
@@ -76,10 +89,29 @@ def parse_records(
     broker_ts (the message's broker time) and exec_dt (its UTC hour label).
     Pass ``topic=None`` when the input is already one topic's messages, and
     ``fields`` to parse only some declared fields (the others are then absent).
+    With ``schema`` its fields take the place of the 22; their names match the
+    records' keys with their case.
     ``min_tasks`` (or the session setting ``edgelens.parse.tasks``) deals the raw
     messages of a table out to so many tasks first: parsing is the CPU-heavy
     step, and a few large row groups scan as a handful of tasks.
     """
+    schema = schema or record_schema(fields)
+    rows = record_rows(messages, topic, min_tasks, lambda text: parse_record(text, schema))
+    # By position: two fields may differ in the case of their names alone.
+    places = T.StructType([T.StructField(f"f{i}", _parse_type(f.dataType)) for i, f in enumerate(schema.fields)])
+    rows = rows.withColumn("_r", F.col("_r").cast(places))
+    return rows.select(
+        *[declared_value(F.col("_r")[f"f{i}"], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
+        "topic", "partition", "offset", "record_index", "broker_ts",
+        labels.hour_label(F.col("broker_ts")).alias("exec_dt"),
+    )
+
+
+def record_rows(
+    messages: DataFrame, topic: str | None, min_tasks: int | None, parse: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per record: its source position, broker_ts, and ``_r``, what
+    ``parse`` makes of its JSON text (null where there is no JSON object)."""
     src = topic_messages(messages, topic) if topic is not None else messages
     min_tasks = min_tasks or int(messages.sparkSession.conf.get(PARSE_TASKS_CONF, "0"))
     if min_tasks and not messages.isStreaming:
@@ -93,15 +125,9 @@ def parse_records(
     # optimizer cannot copy the JSON parse into every field reference.
     parsed = F.transform(
         record_texts(F.col("_text")),
-        lambda t, i: F.struct(i.alias("record_index"), parse_record(t, fields).alias("_r")),
-    )
-    rows = src.select("topic", "partition", "offset", "broker_ts", F.inline(parsed))
-    kept = [f for f in RECORD_SCHEMA.fields if fields is None or f.name in fields]
-    return rows.select(
-        *[declared_value(F.col("_r")[f.name], f.dataType).alias(f.name) for f in kept],
-        "topic", "partition", "offset", "record_index", "broker_ts",
-        labels.hour_label(F.col("broker_ts")).alias("exec_dt"),
+        lambda t, i: F.struct(i.alias("record_index"), parse(t).alias("_r")),
     )
+    return src.select("topic", "partition", "offset", "broker_ts", F.inline(parsed))
 
 
 def cdn_records(parsed: DataFrame) -> DataFrame:
@@ -109,6 +135,71 @@ def cdn_records(parsed: DataFrame) -> DataFrame:
     return parsed.select(*RECORDS_OUTPUT)
 
 
+def records_by_schema(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """The records' source position and the fields of a caller's schema, in its order.
+
+    One row per record under any schema. A field is null when it is absent,
+    null or of another JSON type, inside nested objects as well; keys outside
+    the schema are ignored.
+    """
+    taken = {"partition", "offset", "record_index"} & {name.lower() for name in schema.names}
+    if taken:
+        raise ValueError(f"the record's position already uses the names {sorted(taken)}")
+    parsed = parse_records(messages, schema=schema)
+    position = [F.col(name) for name in ("partition", "offset", "record_index")]
+    # Picked by position, as names may differ in their case alone.
+    names = [f"f{i}" for i in range(len(schema.names))]
+    rows = parsed.toDF(*names, *parsed.columns[len(names) :]).select(*position, *names)
+    return rows.toDF("partition", "offset", "record_index", *schema.names)
+
+
+def schema_drift(messages: DataFrame) -> DataFrame:
+    """Per hour and top-level key of the records: how many have it, and how well it fits the declared fields.
+
+    ``records`` have the key (once each), in ``nulls`` of them its value is null,
+    and ``conflicts`` counts values of another type than declared, which
+    :func:`parse_records` reads as null; it is 0 for undeclared keys. Only JSON
+    objects count. Where a record repeats a key, its last value decides whether it is null.
+
+    Each record is parsed once, into its keys and into its declared fields, so
+    records minus nulls minus conflicts is the number of declared values.
+    """
+
+    def parse(text: Column) -> Column:
+        return F.struct(F.from_json(text, "map<string,string>", JSON_OPTIONS).alias("keys"), parse_record(text).alias("fields"))
+
+    def entry(key: Column, sent: Column, null: Column, value: Column) -> Column:
+        return F.struct(
+            key.alias("field"), sent.cast("long").alias("sent"), null.cast("long").alias("null"), value.cast("long").alias("value")
+        )
+
+    rows = record_rows(messages, CDN_TOPIC, None, parse)
+    keys, values = F.map_keys("_r.keys"), F.map_values("_r.keys")
+    last = F.transform(keys, lambda key, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), key))
+    sent = F.transform(F.arrays_zip(keys.alias("k"), values.alias("v"), last.alias("last")), lambda e: entry(e["k"], e["last"], e["last"] & e["v"].isNull(), F.lit(0)))
+    declared = F.array(*(
+        entry(F.lit(f.name), F.lit(0), F.lit(0), declared_value(F.col("_r.fields")[f.name], f.dataType).isNotNull())
+        for f in RECORD_SCHEMA.fields
+    ))
+    found = rows.where("_r.keys is not null").select(
+        labels.hour_label(F.col("broker_ts")).alias("exec_dt"), F.inline(F.concat(sent, declared))
+    )
+    known = F.col("field").isin(RECORD_COLUMNS)
+    return (
+        found.groupBy("exec_dt", "field")
+        .agg(F.sum("sent").alias("records"), F.sum("null").alias("nulls"), F.sum("value").alias("valued"))
+        .where("records > 0")
+        .select(
+            "exec_dt",
+            "field",
+            known.alias("declared"),
+            "records",
+            "nulls",
+            F.when(known, F.col("records") - F.col("nulls") - F.col("valued")).otherwise(0).alias("conflicts"),
+        )
+    )
+
+
 def with_normalized(parsed: DataFrame) -> DataFrame:
     """Adds ts, dt and owner_id to parsed records (all other columns kept)."""
     ts = labels.event_time(F.col("timestamp"))

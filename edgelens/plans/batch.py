@@ -21,6 +21,7 @@ from edgelens.operators.joins import salted_join
 from edgelens.schemas import QUALITY_COLUMNS, RECORD_COLUMNS, SESSION_COLUMNS
 from edgelens.sources import sinks
 from edgelens.sources.replay import DEFAULT_REPLAY_TIME, replay_lines
+from edgelens.sources.schema_files import CLIENT_DETAILS, load_schema
 from edgelens.sources.tables import Tables
 
 QUALITY_SCHEMA = T.StructType([
@@ -80,6 +81,16 @@ def cdn_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.cdn_normalized(parsed_messages(spark, data_dir))
 
 
+def records_by_schema(spark: SparkSession, data_dir: str, schema_file: str = CLIENT_DETAILS) -> DataFrame:
+    """CDN records read with the fields of ``schema_file`` instead of the 22 declared ones."""
+    return records.records_by_schema(_setup(spark, data_dir).messages(), load_schema(spark, schema_file))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which record fields appeared, went missing or changed their type, hour by hour."""
+    return records.schema_drift(_setup(spark, data_dir).messages())
+
+
 def quality_from_messages(messages: DataFrame, **params) -> DataFrame:
     """Flagship plan: unpack and parse, normalize, drop malformed, aggregate."""
     parsed = records.parse_records(messages, fields=records.QUALITY_FIELDS)
