@@ -99,8 +99,11 @@ def test_session_stream_times_out_and_frees_state(spark, tmp_path):
     assert got["s3"]["end_reason"] == "close" and got["s3"]["start"] is None and got["s3"]["events"] == 2
     assert "s4" not in got
     # Only the pending id keeps state; written sessions left it.
-    state_rows = [p for p in q.recentProgress if p["stateOperators"]]
-    assert state_rows[-1]["stateOperators"][0]["numRowsTotal"] == 1
+    for name in ("waiting", "timer"):
+        state = spark.read.format("statestore").option("path", ck).option("stateVarName", name).load()
+        assert {r["key"]["session_id"] for r in state.select("key").collect()} == {"s4"}
+    running = spark.read.format("statestore").option("path", ck).option("stateVarName", "running").load()
+    assert running.isEmpty()
 
 
 def test_lookup_cache_stream_keeps_bounded_table(spark, tmp_path):
