@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgelens import runtime
+from edgelens.functions import labels
 from edgelens.operators import canonical, compare, enrich, kpis, lookup_cache, monitor, quality, records, sessions
 from edgelens.operators.joins import salted_join
 from edgelens.schemas import QUALITY_COLUMNS, RECORD_COLUMNS, SESSION_COLUMNS
-from edgelens.sources import sinks
+from edgelens.sources import sinks, versions
 from edgelens.sources.replay import DEFAULT_REPLAY_TIME, replay_lines
 from edgelens.sources.schema_files import CLIENT_DETAILS, load_schema
 from edgelens.sources.tables import Tables
@@ -256,12 +257,16 @@ def salted_join_theta(spark: SparkSession, data_dir: str, salt: int = 3) -> Data
 
 
 def owner_directory_current(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Upsert the directory's change rows into the current table and publish it."""
+    """Upsert the directory's change rows into the current table and publish it.
+
+    The published table under ``output_root`` is merged with the changes into its
+    next version, so repeated runs add what is new and change nothing else.
+    """
     t = _setup(spark, data_dir)
     path = _out(spark, output_root, "owner_directory_current")
-    current = enrich.upsert_directory(None, t.owner_directory())
-    current.write.parquet(path)
-    return spark.read.schema(t.owner_directory().schema).parquet(path)
+    changes = t.owner_directory()
+    versions.publish(enrich.upsert_directory(versions.read_latest(spark, path, changes.schema), changes), path)
+    return versions.read_latest(spark, path, changes.schema)
 
 
 def owner_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,11 +312,20 @@ def quality_by_region(placed: DataFrame, window: str = "1 minute") -> DataFrame:
 
 def lookup_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _setup(spark, data_dir)
-    msgs = t.messages().where(F.col("topic") == "cdnlogs")
-    normalized = records.with_normalized(records.parse_records(msgs, topic=None))
+    msgs = lookup_cache.last_hour(t.messages().where(F.col("topic") == "cdnlogs"))
+    normalized = records.with_normalized(records.parse_records(msgs, topic=None, fields=["rewritten_path", "timestamp"]))
     return lookup_cache.lookup_cache(msgs, normalized, enrich.directory_current(t.owner_directory()))
 
 
+def region_lookup_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache between client addresses and their regions: each address is located once."""
+    t = _setup(spark, data_dir)
+    msgs = lookup_cache.last_hour(t.messages().where(F.col("topic") == "cdnlogs"))
+    parsed = records.parse_records(msgs, topic=None, fields=["client_ip"]).where("client_ip is not null")
+    requests = parsed.select(labels.floor_minute(F.col("broker_ts")).alias("minute"), F.col("client_ip").alias("key"))
+    return lookup_cache.cache_after(msgs, requests, lookup_cache.region_source(t.ip_ranges()))
+
+
 def lookup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _setup(spark, data_dir)
     msgs = t.messages().where(F.col("topic") == "cdnlogs")

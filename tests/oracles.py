@@ -178,7 +178,7 @@ def parse_ip(text):
         if all(int(o) <= 255 for o in text.split(".")):
             return ipaddress.IPv4Address(".".join(str(int(o)) for o in text.split(".")))
         return None
-    if re.fullmatch(r"[0-9A-Fa-f:]+", text):
+    if re.fullmatch(r"[0-9A-Fa-f:]+(:\d+\.\d+\.\d+\.\d+)?", text):
         try:
             return ipaddress.IPv6Address(text)
         except ValueError:
