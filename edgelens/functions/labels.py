@@ -16,6 +16,11 @@ MINUTE_LABEL = "yyyyMMddHHmm"
 MAX_EPOCH_SECONDS = 253402300800
 
 
+def time_label(ts: Column, pattern: str = HOUR_LABEL) -> Column:
+    """Text of a time by a date pattern, such as one value per hour, day or month."""
+    return F.date_format(ts, pattern)
+
+
 def hour_label(ts: Column) -> Column:
     return F.date_format(ts, HOUR_LABEL)
 

@@ -26,6 +26,7 @@ from edgelens.operators import enrich
 SEGMENT_SECONDS = 4
 HLL_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
+SKETCH_LOG_SIZE = 13  # 8,192 registers: a standard error of about one percent
 
 
 def playback_logs(parsed: DataFrame) -> DataFrame:
@@ -263,6 +264,77 @@ def top_videos(per_minute: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def audience_retention(logs: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Per video and minute of media: the plays that received some of it, and their share of all the video's plays."""
+    minute = F.floor(F.col("seg_no") * segment_seconds / 60)
+    received = logs.where("qualifies").select("session_id", "video_id", minute.alias("media_minute")).distinct()
+    # A play counts as a view in its first minute, so the views come from the same rows.
+    first = F.col("media_minute") == F.min("media_minute").over(Window.partitionBy("session_id", "video_id"))
+    minutes = (
+        received.withColumn("first", first)
+        .groupBy("video_id", "media_minute")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count_if("first").alias("begun"))
+    )
+    share = F.col("plays") / F.sum("begun").over(Window.partitionBy("video_id"))
+    return minutes.select("video_id", "media_minute", "plays", share.alias("share"))
+
+
+def video_kpi_report(logs: DataFrame, pattern: str = labels.HOUR_LABEL) -> DataFrame:
+    """Views, viewers, watch time, start-up time and buffering per video and period.
+
+    ``pattern`` writes the period of a play's start; all measures of a play go there.
+    """
+    period = labels.time_label(F.col("start"), pattern).alias("period")
+    measured = (
+        play_summary(play_segments(logs))
+        .groupBy(period, "video_id")
+        .agg(
+            F.count(F.lit(1)).alias("views"),
+            (F.sum("segments") * SEGMENT_SECONDS).cast("bigint").alias("watch_seconds"),
+            F.avg("startup_ms").alias("avg_startup_ms"),
+            F.count_if(F.col("stall_count") > 0).alias("stalled_plays"),
+            F.avg("stall_ms").alias("avg_stall_ms"),
+        )
+    )
+    # A play's requests may come from several addresses, and those without one still set its start.
+    seen = logs.where("qualifies").groupBy("session_id", "video_id", "client_ip", "user_agent").agg(F.min("ts").alias("first"))
+    start = F.min("first").over(Window.partitionBy("session_id", "video_id"))
+    viewers = (
+        seen.withColumn("start", start)
+        .where("client_ip is not null and user_agent is not null")
+        .groupBy(period, "video_id")
+        .agg(F.count_distinct("client_ip", "user_agent").alias("unique_viewers"))
+    )
+    return measured.join(viewers, ["period", "video_id"], "left").select(
+        "period", "video_id", "views", F.coalesce("unique_viewers", F.lit(0).cast("bigint")).alias("unique_viewers"),
+        "watch_seconds", "avg_startup_ms", "stalled_plays", "avg_stall_ms",
+    )
+
+
+def audience_summaries(logs: DataFrame) -> DataFrame:
+    """One mergeable sketch of the viewers per hour and content owner; it holds no viewer itself."""
+    viewer = F.concat_ws("\n", "client_ip", "user_agent")
+    return _viewer_rows(logs).groupBy(labels.floor_hour(F.col("ts")).alias("hour"), "owner_id").agg(
+        F.hll_sketch_agg(viewer, SKETCH_LOG_SIZE).alias("audience")
+    )
+
+
+def audience_reach(summaries: DataFrame) -> DataFrame:
+    """Estimated viewers of each hour, and of the day up to its end, from :func:`audience_summaries` alone."""
+    day = F.date_trunc("day", "hour")
+    earlier = summaries.select(day.alias("day"), "owner_id", F.col("hour").alias("earlier"), "audience")
+    return (
+        summaries.select(day.alias("day"), "owner_id", "hour")
+        .join(earlier, ["day", "owner_id"])
+        .where("earlier <= hour")
+        .groupBy("hour", "owner_id")
+        .agg(
+            F.max(F.when(F.col("earlier") == F.col("hour"), F.hll_sketch_estimate("audience"))).alias("viewers"),
+            F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("reach"),
+        )
+    )
+
+
 # --- the same definitions stated in SQL (DuckDB dialect), as an independent check ---
 
 def _logs_sql() -> str:
@@ -459,3 +531,27 @@ FROM (
   GROUP BY ALL
 )
 """
+
+AUDIENCE_RETENTION_SQL = f"""
+SELECT r.video_id, media_minute, plays, plays / views AS share
+FROM (SELECT video_id, seg_no * 4 // 60 AS media_minute, count(DISTINCT session_id) AS plays
+      FROM ({PLAYBACK_LOGS_SQL}) WHERE qualifies GROUP BY ALL) r
+JOIN ({VIEWS_SQL}) v ON r.video_id = v.video_id
+"""
+
+VIDEO_KPI_REPORT_SQL = f"""
+WITH plays AS (
+  SELECT session_id, video_id, strftime(timezone('UTC', start), '%Y%m%d%H') AS period FROM ({ATTEMPTS_SQL}) WHERE is_play
+), viewers AS (
+  SELECT period, p.video_id, count(DISTINCT (client_ip, user_agent)) AS unique_viewers
+  FROM ({PLAYBACK_LOGS_SQL}) l JOIN plays p ON l.session_id = p.session_id AND l.video_id = p.video_id
+  WHERE qualifies AND client_ip IS NOT NULL AND user_agent IS NOT NULL GROUP BY ALL
+)
+SELECT m.*, coalesce(unique_viewers, 0) AS unique_viewers FROM (
+  SELECT period, video_id, count(*) AS views, CAST(sum(s.segments) * 4 AS BIGINT) AS watch_seconds,
+         avg(startup_ms) AS avg_startup_ms, count(*) FILTER (WHERE stall_count > 0) AS stalled_plays,
+         avg(stall_ms) AS avg_stall_ms
+  FROM plays JOIN ({STARTUP_TIME_SQL}) s USING (session_id, video_id) JOIN ({BUFFERING_SQL}) b USING (session_id, video_id)
+  GROUP BY ALL
+) m LEFT JOIN viewers v ON m.period = v.period AND m.video_id = v.video_id
+"""

@@ -155,6 +155,10 @@ def quality_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hourly_rollup(cdn_quality_frame(spark, data_dir))
 
 
+def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_incidents(cdn_quality_frame(spark, data_dir))
+
+
 def pop_error_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pop_error_ranking(cdn_quality_frame(spark, data_dir))
 
@@ -216,6 +220,13 @@ def table_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.table_equals(left, right)
 
 
+def cdn_quality_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality table with the requests that only the archived log files kept."""
+    t = _setup(spark, data_dir)
+    sources = (t.messages(), replay_lines(t.log_lines()))
+    return quality.reconciled_quality(*(records.with_normalized(records.parse_records(s)) for s in sources))
+
+
 # --- joins and enrichment -------------------------------------------------------
 
 def _normalized_with_directory(spark: SparkSession, data_dir: str):
@@ -350,6 +361,17 @@ def multi_cdn_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical.multi_cdn_quality(multi_cdn_normalize(spark, data_dir))
 
 
+def cdn_choice_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _setup(spark, data_dir)
+    a = records.parse_records(t.messages())
+    b = t.alt_cdn_logs()
+    with_address = [
+        canonical.canonical_log(a, "cdn_a", ["client_ip"]),
+        canonical.alt_cdn_canonical(b.withColumnRenamed("client_addr", "client_ip"), "cdn_b", ["client_ip"]),
+    ]
+    return canonical.cdn_choice_by_country(with_address[0].unionByName(with_address[1]), t.ip_ranges())
+
+
 # --- audience KPIs -----------------------------------------------------------------
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,6 +444,22 @@ def rebuffering_by_pop(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.rebuffering_by_pop(_summary(spark, data_dir))
 
 
+def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.audience_retention(_logs(spark, data_dir))
+
+
+def video_kpi_report(spark: SparkSession, data_dir: str, pattern: str = "yyyyMMddHH") -> DataFrame:
+    return kpis.video_kpi_report(_logs(spark, data_dir), pattern)
+
+
+def audience_reach(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Reach per content owner from stored hourly summaries, which are published first."""
+    path = _out(spark, output_root, "audience_summaries")
+    summaries = kpis.audience_summaries(_logs(spark, data_dir))
+    summaries.write.parquet(path)
+    return kpis.audience_reach(spark.read.schema(summaries.schema).parquet(path))
+
+
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.top_videos(kpis.views_per_minute(kpis.plays(_attempts(spark, data_dir))))
 
