@@ -55,17 +55,26 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _window(at: Column, inside: Column, plain: Column, length: int, slots: bool) -> Column:
+    """A window's start and hash, with its slot values if asked.
+
+    Where half of the words or more are slots, the template ``plain`` alone says
+    too little, as in a list of numbers, and the hash is that of the words themselves.
+    """
+
+    def described(values: Column) -> Column:
+        key = F.xxhash64(F.when(2 * F.size(values) < length, plain).otherwise(inside)).alias("key")
+        return F.struct(at.alias("at"), key, *([values.alias("values")] if slots else []))
+
+    return _once(F.filter(inside, _is_slot), described)
+
+
 def template_windows(text: Column, width: int, step: int, slots: bool) -> Column:
-    """Start and hash of every ``step``-th window of ``width`` template words, with its slot values if asked."""
+    """Every ``step``-th window of ``width`` template words."""
 
     def windows(words: Column, plain: Column) -> Column:
-        def window(at: Column) -> Column:
-            key = F.xxhash64(F.slice(plain, at, width)).alias("key")
-            values = [F.filter(F.slice(words, at, width), _is_slot).alias("values")] if slots else []
-            return F.struct(at.alias("at"), key, *values)
-
         starts = F.when(F.size(plain) >= width, F.sequence(F.lit(1), F.size(plain) - width + 1, F.lit(step)))
-        return F.transform(starts, window)
+        return F.transform(starts, lambda at: _window(at, F.slice(words, at, width), F.slice(plain, at, width), width, slots))
 
     return _once(marked_words(text), lambda words: _once(template(words), lambda plain: windows(words, plain)))
 
@@ -74,19 +83,13 @@ def whole_windows(text: Column, lengths: list[int], slots: bool) -> Column:
     """Like ``template_windows``, with a window of each of the ``lengths`` at every word.
 
     A mark on the first word is left out, as it depends on the text before it.
-    Where half of the words or more are slots, the template alone says too
-    little, and the hash is that of the words themselves.
     """
 
     def windows(words: Column) -> Column:
         def window(at: Column, length: int) -> Column:
-            def described(inside: Column) -> Column:
-                values = F.filter(inside, _is_slot)
-                key = F.xxhash64(F.when(2 * F.size(values) < length, template(inside)).otherwise(inside)).alias("key")
-                return F.struct(at.alias("at"), key, *([values.alias("values")] if slots else []))
-
             first = F.translate(F.get(words, at - 1), NAME + UNIT, "")
-            return _once(F.concat(F.array(first), F.slice(words, at + 1, length - 1)), described)
+            inside = F.concat(F.array(first), F.slice(words, at + 1, length - 1))
+            return _once(inside, lambda inside: _window(at, inside, template(inside), length, slots))
 
         def of_length(length: int) -> Column:
             starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))

@@ -17,6 +17,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edgelens.llm.lineage import cut
+
 # The public split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTH_BUCKET = 1024
@@ -67,8 +69,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     is summed across buckets, so no task holds all lengths.
     """
     counts = (
-        lengths.groupBy("n_tokens")
-        .agg(F.count(F.lit(1)).alias("documents"))
+        # Used twice below; without the cut every document would be encoded twice.
+        cut(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")))
         .withColumn("tokens", F.col("documents") * F.col("n_tokens"))
         .withColumn("bucket", F.floor(F.col("n_tokens") / LENGTH_BUCKET))
     )

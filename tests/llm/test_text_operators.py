@@ -156,6 +156,21 @@ def test_short_benchmark_items_are_found_whole(spark, docs_of):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)]
 
 
+def test_lists_of_numbers_are_no_copies_of_each_other(spark, docs_of):
+    item = "which number comes next after 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    primes = "the first primes are 2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43 and so on"
+    matches = benchmarks.benchmark_matches(docs_of([primes, f"so {item} then"]), items)
+    assert [r.doc_id for r in matches.collect()] == [1]
+
+
+def test_documents_are_encoded_once(docs_of):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    histogram = tokencounts.length_histogram(tokencounts.encoded_lengths(docs_of(["a b", "", None]), rank_file))
+    assert "MapInArrow" not in histogram._jdf.queryExecution().executedPlan().toString()
+    assert histogram.agg({"documents": "sum"}).first()[0] == 3
+
+
 def test_token_lengths_and_suffix_sums(docs_of):
     rank_file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
     if not os.path.exists(rank_file):
