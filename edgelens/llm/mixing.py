@@ -65,12 +65,17 @@ def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int, keep:
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = texts(batch.column("text"))
-            rows = [(f.tolist(), x.tolist()) for f, x, _ in hashed_features(data, offsets)]
+            # Block by block, as the hashes of a text take many times its size.
+            rows = [
+                (found.astype(np.int32), weights)
+                for i, j in blocks(offsets)
+                for found, weights, _ in hashed_features(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                    pa.array([r[1] for r in rows], pa.list_(pa.float64())),
+                    pa.array([r[0].tobytes() for r in rows], pa.binary()),
+                    pa.array([r[1].tobytes() for r in rows], pa.binary()),
                     batch.column("label"),
                 ],
                 ["doc_id", "buckets", "weights", "label"],
@@ -78,12 +83,12 @@ def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: int, keep:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["doc_id"])
-        rows = [(np.array(row["buckets"], int), np.array(row["weights"], float)) for row in known]
+        rows = [(np.frombuffer(row["buckets"], np.int32), np.frombuffer(row["weights"])) for row in known]
         fitted = fit_domains(rows, np.array([row["label"] for row in known], int), domains)
         yield pa.RecordBatch.from_arrays([pa.array([fitted.tobytes()])], ["model"])
 
     # The sample is bounded, so one task can learn from it; the driver only sees the model.
-    schema = "doc_id long, buckets array<int>, weights array<double>, label int"
+    schema = "doc_id long, buckets binary, weights binary, label int"
     known = examples.select("doc_id", "text", "label").mapInArrow(featurise, schema)
     fitted = np.frombuffer(known.repartition(1).mapInArrow(fit, "model binary").first().model).reshape(BUCKETS, domains)
     model = docs.sparkSession.sparkContext.broadcast(fitted)

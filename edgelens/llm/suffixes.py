@@ -238,7 +238,7 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def repeated_passages(docs: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, bucket_bytes: int = 4 << 20) -> DataFrame:
     """(ref, start, end): the byte spans of ``docs`` (doc_id, text) to remove.
 
     ``ref`` is the row's ``row_key``. The spans of a row may still touch or
