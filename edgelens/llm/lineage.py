@@ -10,12 +10,19 @@ from edgelens.runtime import shared_root
 
 
 def cut(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and kept in the shared folder; later steps read it from there."""
+    """``frame`` computed once and kept in the shared folder; later steps read it from there.
+
+    Spark deletes the shuffle files and checkpoints of steps that nothing refers
+    to any more when the driver collects garbage, which a large heap does
+    rarely. It is asked to here, so that a job of many steps doesn't keep the files of all.
+    """
     folder = shared_root(frame.sparkSession)
     context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return frame.checkpoint()
+    kept = frame.checkpoint()
+    context._jvm.System.gc()
+    return kept
 
 
 def extended(frame: DataFrame, keep: list[str], added: str) -> StructType:
