@@ -10,7 +10,7 @@ steps for their documents and no rate is ever stored or shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -128,35 +128,50 @@ def fit_steps(
 ) -> tuple[np.ndarray, list[str]]:
     """Gradient steps whose rates bring the domains' expected tokens to ``targets``, and the targets not met.
 
-    Targets are shares of all present tokens. A domain's squared miss is
-    weighted by the inverse of its present share, which makes a unit step safe
-    and lets rare domains keep pace.
+    Targets are shares of all present tokens. The squared misses are weighted by
+    the inverse of the domains' overlap in the documents. A unit step is then
+    safe, and as long as no rate is held at zero, it meets all targets at once.
     """
     wanted = np.array(list(targets.values()), float)
     taken = np.zeros((0, len(wanted)))
-    present = _domain_shares(posteriors, taken)
-    reached = present
+    overlap = _domain_overlap(posteriors, len(wanted))
+    # A document's probabilities add up to one, so the rows add up to the present shares.
+    present = reached = overlap.sum(axis=1)
+    weights = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
     while np.abs(reached - wanted).sum() >= tolerance and len(taken) < steps and present.any():
-        taken = np.vstack([taken, (reached - wanted) / np.maximum(present, 1e-12)])
+        taken = np.vstack([taken, weights @ (reached - wanted)])
         reached = _domain_shares(posteriors, taken)
-    missed = np.abs(reached - wanted) >= tolerance / 2 if present.any() else np.zeros(len(wanted), bool)
-    return taken, [f"{name}: {got:.4f} of {share:.4f}" for (name, share), got, bad in zip(targets.items(), reached, missed, strict=True) if bad]
+    misses = np.abs(reached - wanted)
+    if misses.sum() < tolerance or not present.any():
+        return taken, []
+    far = misses >= tolerance / len(wanted)
+    return taken, [f"{name}: {got:.4f} of {share:.4f}" for (name, share), got, bad in zip(targets.items(), reached, far, strict=True) if bad]
 
 
 def _domain_shares(posteriors: DataFrame, steps: np.ndarray) -> np.ndarray:
     """Each domain's expected tokens at the rates after ``steps``, as a share of all present tokens."""
-    domains = steps.shape[1]
+    return _per_token(posteriors, steps.shape[1], lambda p, n: (n * document_rates(p, steps)) @ p)
+
+
+def _domain_overlap(posteriors: DataFrame, domains: int) -> np.ndarray:
+    """How much each two domains share the same documents, per token."""
+    return _per_token(posteriors, domains, lambda p, n: ((p * n[:, None]).T @ p).ravel()).reshape(domains, domains)
+
+
+def _per_token(posteriors: DataFrame, domains: int, sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``sums`` of posteriors and token counts, added up over all rows and divided by all tokens."""
+    width = len(sums(np.zeros((0, domains)), np.zeros(0)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + domains)
+        total = np.zeros(1 + width)
         for batch in batches:
             p, n = _matrix(batch.column("posterior"), domains), batch.column("n_tokens").to_numpy()
-            total += np.concatenate([[n.sum()], (n * document_rates(p, steps)) @ p])
-        yield pa.RecordBatch.from_arrays([pa.array(range(1 + domains)), pa.array(total)], ["place", "total"])
+            total += np.concatenate([[n.sum()], sums(p, n)])
+        yield pa.RecordBatch.from_arrays([pa.array(range(1 + width)), pa.array(total)], ["place", "total"])
 
     rows = posteriors.select("n_tokens", "posterior").mapInArrow(add, "place long, total double")
     found = dict(rows.groupBy("place").agg(F.sum("total")).collect())
-    return np.array([found.get(k, 0.0) for k in range(1, 1 + domains)]) / max(found.get(0, 0.0), 1.0)
+    return np.array([found.get(k, 0.0) for k in range(1, 1 + width)]) / max(found.get(0, 0.0), 1.0)
 
 
 def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
