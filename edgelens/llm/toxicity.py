@@ -1,11 +1,12 @@
 """Toxicity by the nearest labelled examples, with the examples as evidence.
 
-Documents and examples are TF-IDF vectors over the terms that distinguish the
-labels. An inverted index over the examples keeps, for each term, the largest
-weight in every block of examples. The sum of these maxima bounds the cosine of
-a whole block, so most blocks are never opened, and the nearest examples found
-are exactly the nearest. Their votes, weighted by nearness, are mapped to
-calibrated scores.
+Documents and examples are TF-IDF vectors over every word of the examples; a
+word weighs more the more its presence depends on the label. An inverted index
+holds the examples. Rare words have lists of the examples with them. Frequent
+words have a row over all examples, with the largest weight in every block of
+examples, so that a block whose sum of maxima can't reach the nearest ones is
+never opened. The examples found are exactly the nearest. Their votes, weighted
+by nearness, are mapped to calibrated scores.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from edgelens.llm.labelled import held_out, labelled_texts
 from edgelens.llm.lineage import extended
-from edgelens.llm.textbytes import ALPHANUMERIC, blocks, texts, word_hashes
+from edgelens.llm.textbytes import ALPHANUMERIC, blocks, mix, texts, word_hashes
 
 BLOCK = 64
 
@@ -37,57 +38,74 @@ def term_counts(data: np.ndarray, offsets: np.ndarray, terms: np.ndarray) -> Ite
         yield np.unique(found[cuts[i] : cuts[i + 1]], return_counts=True)
 
 
-def telling_terms(bags: list[np.ndarray], labels: np.ndarray, limit: int) -> np.ndarray:
-    """The ``limit`` terms whose presence depends most on the label.
+def term_weights(n_docs: int, seen: np.ndarray, held: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
+    """Inverse document frequency of each term, raised by how surely its presence depends on the label.
 
-    A term must be so one-sided that, by Chernoff's bound, less than one of all
-    terms is expected to be by chance.
+    ``seen`` counts the documents with the term, ``held`` the examples, and
+    ``positive`` those of label 1, whose share among all examples is ``prior``. By Chernoff's
+    bound, ``surprise`` reaches the logarithm of the number of terms for less than one
+    term by chance; such a term weighs double.
     """
-    if not bags or not 0 < labels.sum() < len(labels):
-        return np.zeros(0, np.uint64)
-    terms, inverse = np.unique(np.concatenate(bags), return_inverse=True)
-    n = np.bincount(inverse, minlength=len(terms)).astype(float)
-    share = np.bincount(inverse, np.repeat(labels, [len(b) for b in bags]), len(terms)) / n
-    base = labels.mean()
-    surprise = n * (
-        share * np.log(np.maximum(share, 1e-12) / base) + (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - base))
+    idf = np.log((n_docs + 1) / (1 + seen)) + 1e-3
+    if not 0 < prior < 1:
+        return idf
+    share = positive / held
+    surprise = held * (
+        share * np.log(np.maximum(share, 1e-12) / prior) + (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - prior))
     )
-    strong = np.flatnonzero(surprise >= np.log(len(terms)))
-    return np.sort(terms[strong[np.argsort(-surprise[strong], kind="stable")[:limit]]])
+    return idf * (1 + surprise / np.log(len(held) + 1))
 
 
 class ExampleIndex(NamedTuple):
-    """Postings by term over the examples, with block maxima, and the map from votes to scores."""
+    """Postings over the examples. ``frequent`` is a term's row in ``grid``, or -1 if it has a list instead."""
 
     terms: np.ndarray
-    idf: np.ndarray
     weights: np.ndarray
+    frequent: np.ndarray
+    grid: np.ndarray
     maxima: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     prior: float
-    votes: np.ndarray
-    scores: np.ndarray
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        w = (1 + np.log(counts)) * self.idf[found]
+        w = (1 + np.log(counts)) * self.weights[found]
         return w / max(np.sqrt((w * w).sum()), 1e-12)
 
     def nearest(self, found: np.ndarray, w: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest cosine above zero, and their cosines."""
-        bound = w @ self.maxima[found]
+        """The ``k`` examples with the largest cosine above zero, and their cosines.
+
+        Of equally near examples, those with the smaller hash of their id come first.
+        """
+        often = self.frequent[found] >= 0
+        first, last = self.starts[found[~often]], self.starts[found[~often] + 1]
+        n = last - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        listed = np.bincount(self.rows[at], self.values[at] * np.repeat(w[~often], n), self.maxima.shape[1] * BLOCK)
+        listed = listed.reshape(-1, BLOCK)
+        lines, w = self.frequent[found[often]], w[often]
+        bound = listed.max(1) + w @ self.maxima[lines]
         order = np.argsort(-bound, kind="stable")
         best, near = np.zeros(0, int), np.zeros(0)
-        for first in range(0, len(order), 8):
-            some = order[first : first + 8]
-            if bound[some[0]] <= 0 or len(near) == k and bound[some[0]] < near[-1]:
+        opened, step = 0, 4
+        while opened < len(order):
+            top = bound[order[opened]]
+            if top <= 0 or len(near) == k and top < near[-1] - 1e-8:
                 break
+            some = order[opened : opened + step]
+            # Rounded, so that equal texts are equally near whatever the order of summation.
+            cosine = np.round(listed[some] + np.tensordot(w, self.grid[lines[:, None], some], 1), 9).ravel()
             rows = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            cosine = w @ self.weights[found[:, None], rows]
             kept = (cosine > 0) & (rows != skip)
+            if len(near) == k:
+                kept &= cosine >= near[-1]
             best, near = np.append(best, rows[kept]), np.append(near, cosine[kept])
-            top = np.lexsort((best, -near))[:k]
-            best, near = best[top], near[top]
+            ranked = np.lexsort((mix(self.ids[best].astype(np.uint64)), -near))[:k]
+            best, near = best[ranked], near[ranked]
+            opened, step = opened + step, step * 2
         return best, near
 
     def vote(self, best: np.ndarray, near: np.ndarray) -> float:
@@ -97,49 +115,69 @@ class ExampleIndex(NamedTuple):
 
 
 def build_index(
-    ids: np.ndarray, labels: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], terms: np.ndarray, idf: np.ndarray, k: int
+    ids: np.ndarray, labels: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], terms: np.ndarray, weights: np.ndarray
 ) -> ExampleIndex:
-    """Index the examples and calibrate their leave-one-out votes with a monotone map."""
-    # Like examples stand together, which keeps the block maxima tight.
-    lead = [int(t[np.argmax(idf[t])]) if len(t) else -1 for t, _ in found]
-    order = np.lexsort((ids, lead, labels)) if len(ids) else np.zeros(0, int)
-    size = -(-max(1, len(ids)) // BLOCK) * BLOCK
-    weights = np.zeros((len(terms), size), np.float32)
-    prior = (labels.sum() + 0.5) / (len(labels) + 1)
+    """Index examples, given as ``bags`` of indices into ``terms`` and counts."""
+    sizes = np.array([len(t) for t, _ in bags], int)
+    term = np.concatenate([np.zeros(0, int), *(t for t, _ in bags)])
+    held = np.bincount(term, minlength=len(terms))
+    # A row over all examples takes at most four times the room of the list it replaces.
+    often = np.flatnonzero(held * 8 > len(ids))
+    often = often[np.argsort(-held[often], kind="stable")]
+    frequent = np.full(len(terms), -1, np.int32)
+    frequent[often] = np.arange(len(often))
+    # Examples that share the most frequent words, such as those of one language, stand together: their maxima are tight.
+    has = np.zeros((len(often), len(ids)), bool)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    line = frequent[term]
+    has[line[line >= 0], owner[line >= 0]] = True
+    order = np.lexsort((ids, *has[:32][::-1]))
+    row = np.zeros(len(ids), np.int32)
+    row[order] = np.arange(len(ids))
+    row = row[owner]
+    n_blocks = -(-max(1, len(ids)) // BLOCK)
     index = ExampleIndex(
-        terms, idf, weights, np.zeros((len(terms), size // BLOCK)), ids[order], labels[order], prior, np.zeros(1), np.zeros(1)
+        terms, weights, frequent, np.zeros((len(often), n_blocks, BLOCK), np.float32), np.zeros(0), np.zeros(0), np.zeros(0),
+        np.zeros(0), ids[order], labels[order], (labels.sum() + 0.5) / (len(labels) + 1),
+    )
+    value = np.concatenate([np.zeros(0), *(index.vector(t, c) for t, c in bags)]).astype(np.float32)
+    index.grid.reshape(len(often), n_blocks * BLOCK)[line[line >= 0], row[line >= 0]] = value[line >= 0]
+    listed = np.flatnonzero(line < 0)
+    listed = listed[np.argsort(term[listed], kind="stable")]
+    return index._replace(
+        maxima=index.grid.max(2),
+        starts=np.searchsorted(term[listed], np.arange(len(terms) + 1)),
+        rows=row[listed],
+        values=value[listed],
     )
-    for row, i in enumerate(order):
-        t, c = found[i]
-        weights[t, row] = index.vector(t, c)
-    index = index._replace(maxima=weights.reshape(len(terms), size // BLOCK, BLOCK).max(2))
-    votes = np.array([index.vote(*index.nearest(found[i][0], index.vector(*found[i]), k, row)) for row, i in enumerate(order)])
+
+
+def calibration(votes: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Points of a monotone map from votes to the share of label 1 among examples with such votes."""
     if not len(votes):
-        return index._replace(votes=np.array([0.0, 1.0]), scores=np.array([prior, prior]))
+        return np.array([0.0, 1.0]), np.array([prior, prior])
     # Pool neighbouring votes until the observed share of toxic examples never falls.
     pools: list[list[float]] = []
     levels, level = np.unique(votes, return_inverse=True)
-    for vote, positive, n in zip(levels, np.bincount(level, index.labels), np.bincount(level), strict=True):
+    for vote, positive, n in zip(levels, np.bincount(level, labels), np.bincount(level), strict=True):
         pools.append([vote, vote, float(positive), float(n)])
         while len(pools) > 1 and pools[-2][2] / pools[-2][3] >= pools[-1][2] / pools[-1][3]:
             low, high, y, n = pools.pop()
             pools[-1] = [pools[-1][0], high, pools[-1][2] + y, pools[-1][3] + n]
     at = np.array([x for p in pools for x in p[:2]])
     share = np.repeat([(p[2] + prior) / (p[3] + 1) for p in pools], 2)
-    return index._replace(votes=at, scores=np.maximum.accumulate(share))
+    return at, np.maximum.accumulate(share)
 
 
-def score_toxicity(
-    docs: DataFrame, examples: DataFrame, k: int = 15, max_terms: int = 4096, keep: Sequence[str] = ("doc_id",)
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by its ``k`` nearest ``examples`` (doc_id, text, label).
 
     ``examples`` must be a bounded sample: its words and index go to the driver
     and to every task. Document frequencies are counted over all of ``docs``.
     Returns the ``keep`` columns, ``score`` and ``evidence``, the ids of up to
-    three nearest examples. A text that shares no telling term with any example, such as an
+    three nearest examples. A text that shares no word with any example, such as an
     empty or null one, gets the score of examples of that kind. Repeated rows are
-    kept.
+    kept. Whether equally near examples count never depends on their labels.
     """
     spark = docs.sparkSession
 
@@ -159,7 +197,7 @@ def score_toxicity(
     rows = known.toPandas().sort_values(["doc_id", "bag"])
     bags = [np.frombuffer(b, np.uint64).reshape(2, -1) for b in rows.pop("bag")]
     labels = rows["label"].to_numpy(float)
-    terms = telling_terms([b[0] for b in bags], labels, max_terms)
+    terms, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(b[0] for b in bags)]), return_inverse=True)
     wanted = spark.sparkContext.broadcast(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,18 +208,40 @@ def score_toxicity(
             for i, j in blocks(offsets):
                 for found, _ in term_counts(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], wanted.value):
                     total[found] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *range(len(total))]), pa.array([n, *total])], ["term", "n"])
+        seen = np.flatnonzero(total)
+        for i in range(0, len(seen) + 1, 1 << 16):
+            part = seen[i : i + (1 << 16)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(part, -1)), pa.array(np.append(total[part], 0 if i else n))], ["term", "n"]
+            )
 
     counted = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    seen = counted.toPandas().set_index("term")["n"]
-    n = int(seen.get(-1, 0))
-    idf = np.log((n + 1) / (1 + seen.reindex(range(len(terms)), fill_value=0).to_numpy(float))) + 1e-3
-    found = []
-    for bag in bags:
-        place = np.minimum(np.searchsorted(terms, bag[0]), max(0, len(terms) - 1))
-        hit = terms[place] == bag[0] if len(terms) else np.zeros(bag.shape[1], bool)
-        found.append((place[hit], bag[1][hit].astype(np.int64)))
-    index = spark.sparkContext.broadcast(build_index(rows["doc_id"].to_numpy(), labels, found, terms, idf, k))
+    counts = counted.toPandas().set_index("term")["n"]
+    seen = counts.reindex(range(len(terms)), fill_value=0).to_numpy(float)
+    owner_labels = np.repeat(labels, [b.shape[1] for b in bags])
+    weights = term_weights(
+        int(counts.get(-1, 0)), seen, np.bincount(place, minlength=len(terms)),
+        np.bincount(place, owner_labels, len(terms)), labels.mean() if len(labels) else 0.0,
+    )
+    places = np.split(place, np.cumsum([b.shape[1] for b in bags])[:-1]) if bags else []
+    found = [(p, b[1].astype(np.int64)) for p, b in zip(places, bags, strict=True)]
+    built = build_index(rows["doc_id"].to_numpy(), labels, found, terms, weights)
+    index = spark.sparkContext.broadcast(built)
+
+    def example_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vote that each example gets from the others."""
+        known = index.value
+        place = {int(i): row for row, i in enumerate(known.ids)}
+        for batch in batches:
+            votes = []
+            for doc_id, bag in zip(batch.column("doc_id").to_pylist(), batch.column("bag").to_pylist(), strict=True):
+                words, n = np.frombuffer(bag, np.uint64).reshape(2, -1)
+                t = np.searchsorted(known.terms, words)
+                votes.append(known.vote(*known.nearest(t, known.vector(t, n.astype(float)), k, place[doc_id])))
+            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column("label")], ["vote", "label"])
+
+    judged = known.mapInArrow(example_votes, "vote double, label int").toPandas()
+    at, share = calibration(judged["vote"].to_numpy(float), judged["label"].to_numpy(float), built.prior)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
@@ -193,7 +253,7 @@ def score_toxicity(
                     best, near = known.nearest(t, known.vector(t, c), k) if len(t) else (np.zeros(0, int), np.zeros(0))
                     votes.append(known.vote(best, near))
                     evidence.append(known.ids[best[:3]])
-            score = np.interp(votes, known.votes, known.scores)
+            score = np.interp(votes, at, share)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(score), pa.array(evidence, pa.list_(pa.int64()))],
                 [*keep, "score", "evidence"],

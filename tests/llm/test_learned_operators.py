@@ -36,6 +36,45 @@ def test_toxicity_finds_held_out_documents(docs_of):
     assert toxicity.score_toxicity(docs_of([]), labelled(docs, [1, 0])).count() == 0
 
 
+def test_toxicity_neighbours_equal_brute_force():
+    rng = np.random.default_rng(4)
+    terms = np.arange(900, dtype=np.uint64)
+    chance = np.concatenate([np.full(20, 0.5), np.full(880, 0.01)])
+    bags = [np.flatnonzero(rng.random(900) < chance) for _ in range(700)]
+    bags[5:40] = [bags[4]] * 35
+    bags[50] = np.zeros(0, int)
+    counts = [rng.integers(1, 4, len(b)) if i > 40 else np.ones(len(b), int) for i, b in enumerate(bags)]
+    weights = rng.random(900) + 0.1
+    ids = rng.permutation(700)
+    index = toxicity.build_index(ids, rng.integers(0, 2, 700).astype(float), list(zip(bags, counts, strict=True)), terms, weights)
+    dense = np.zeros((700, 900))
+    for i, (b, c) in enumerate(zip(bags, counts, strict=True)):
+        dense[i, b] = (1 + np.log(c)) * weights[b]
+    dense /= np.maximum(np.sqrt((dense**2).sum(1, keepdims=True)), 1e-12)
+    for i in range(0, 700, 7):
+        best, near = index.nearest(bags[i], index.vector(bags[i], counts[i]), 15)
+        cosine = dense @ dense[i]
+        assert np.allclose(near, np.sort(cosine[cosine > 0])[::-1][:15], atol=1e-6)
+        place = {int(d): row for row, d in enumerate(ids)}
+        assert np.allclose(cosine[[place[int(d)] for d in index.ids[best]]], near, atol=1e-6)
+
+
+def test_toxicity_ties_do_not_depend_on_labels(docs_of):
+    docs = docs_of(["vile"] * 120 + ["fine"] * 300)
+    for toxic in (range(100), range(20, 120)):
+        labels = [int(i in toxic) for i in range(420)]
+        scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labelled(docs, labels)).collect()}
+        assert min(scores[i] for i in range(120)) > 0.5 > max(scores[i] for i in range(120, 420))
+
+
+def test_toxicity_reads_very_long_texts_to_the_end(docs_of):
+    texts = [prose(60, ["vile", "dumb"] if i % 3 == 0 else ()) for i in range(150)]
+    long = ["fine " * 300_000 + "vile dumb " * 40_000, "fine " * 400_000]
+    docs = docs_of(texts + long)
+    rows = toxicity.score_toxicity(docs, labelled(docs, [int(i % 3 == 0) for i in range(150)])).orderBy("doc_id").collect()
+    assert rows[150].score > 0.5 > rows[151].score
+
+
 def test_quality_finds_bad_passages(docs_of):
     bad = [i % 2 == 0 for i in range(300)]
     texts = [prose(200) + (" ##%% $$" * 40 if b else "") + " " + prose(200) for b in bad]
