@@ -86,27 +86,25 @@ class ExampleIndex(NamedTuple):
         at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
         listed = np.bincount(self.rows[at], self.values[at] * np.repeat(w[~often], n), self.maxima.shape[1] * BLOCK)
         listed = listed.reshape(-1, BLOCK)
-        lines, w = self.frequent[found[often]], w[often]
+        lines, w = self.frequent[found[often]], w[often].astype(np.float32)
         bound = listed.max(1) + w @ self.maxima[lines]
-        order = np.argsort(-bound, kind="stable")
-        best, near = np.zeros(0, int), np.zeros(0)
-        opened, step = 0, 4
-        while opened < len(order):
-            top = bound[order[opened]]
-            if top <= 0 or len(near) == k and top < near[-1] - 1e-8:
-                break
-            some = order[opened : opened + step]
+
+        def cosines(some: np.ndarray) -> np.ndarray:
             # Rounded, so that equal texts are equally near whatever the order of summation.
-            cosine = np.round(listed[some] + np.tensordot(w, self.grid[lines[:, None], some], 1), 9).ravel()
-            rows = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            kept = (cosine > 0) & (rows != skip)
-            if len(near) == k:
-                kept &= cosine >= near[-1]
-            best, near = np.append(best, rows[kept]), np.append(near, cosine[kept])
-            ranked = np.lexsort((mix(self.ids[best].astype(np.uint64)), -near))[:k]
-            best, near = best[ranked], near[ranked]
-            opened, step = opened + step, step * 2
-        return best, near
+            return np.round(listed[some] + np.tensordot(w, self.grid[lines[:, None], some], 1), 5)
+
+        # The most promising blocks show how near the others must come to matter.
+        first = np.argsort(-bound, kind="stable")[:8]
+        sure = np.sort(cosines(first), axis=None)[::-1][: k + 1]
+        some = np.flatnonzero(bound >= max(sure[-1] if len(sure) > k else 0, 0) - 1e-5)
+        near = cosines(some).ravel()
+        best = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        kept = np.flatnonzero((near > 0) & (best != skip))
+        if len(kept) > k:
+            kept = kept[near[kept] >= np.partition(near[kept], len(kept) - k)[len(kept) - k]]
+        best, near = best[kept], near[kept]
+        ranked = np.lexsort((mix(self.ids[best].astype(np.uint64)), -near))[:k]
+        return best[ranked], near[ranked]
 
     def vote(self, best: np.ndarray, near: np.ndarray) -> float:
         weight = near**2

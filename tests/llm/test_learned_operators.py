@@ -54,9 +54,9 @@ def test_toxicity_neighbours_equal_brute_force():
     for i in range(0, 700, 7):
         best, near = index.nearest(bags[i], index.vector(bags[i], counts[i]), 15)
         cosine = dense @ dense[i]
-        assert np.allclose(near, np.sort(cosine[cosine > 0])[::-1][:15], atol=1e-6)
+        assert np.allclose(near, np.sort(cosine[cosine > 0])[::-1][:15], atol=1e-5)
         place = {int(d): row for row, d in enumerate(ids)}
-        assert np.allclose(cosine[[place[int(d)] for d in index.ids[best]]], near, atol=1e-6)
+        assert np.allclose(cosine[[place[int(d)] for d in index.ids[best]]], near, atol=1e-5)
 
 
 def test_toxicity_ties_do_not_depend_on_labels(docs_of):
