@@ -58,6 +58,40 @@ def test_archived_files_replay(spark, tmp_path):
     assert {r["exec_dt"] for r in q} == {"2025061500"}
 
 
+def test_split_files_keep_line_numbers(spark, tmp_path):
+    # Made-up lines of many lengths, with blank ones and both kinds of line ends.
+    texts = {f"edge-{name}.log": [f"{name} {i} " + "x" * (i * 37 % 300) if i % 11 else "" for i in range(n)]
+             for name, n in (("a", 3000), ("b", 1), ("c", 1700))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes((b"\r\n" if "-c" in name else b"\n").join(x.encode() for x in lines) + b"\n")
+    (tmp_path / "edge-empty.log").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_text_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        rows = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = {(r.file_name.rsplit("/", 1)[-1], r.line_number): r.line for r in rows}
+    assert len(got) == len(rows)
+    assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+
+
+def test_fanout_opens_one_stream_per_topic(spark):
+    rows = [(None, b"1", topic, 0, i, dt.datetime(2021, 1, 1), 0) for i, topic in enumerate(["cdnlogs", "sessions", "sessions"])]
+    opened, started = [], []
+
+    def source(topic):
+        opened.append(topic)
+        return spark.createDataFrame([r for r in rows if r[2] == topic], MESSAGE_SCHEMA)
+
+    jobs = {t: fanout.TopicJob(t, lambda stream, *where: started.append((stream.count(), *where))) for t in ("cdnlogs", "sessions")}
+    fanout.start_topics(source, ["cdnlogs", "sessions"], "/o", "/c", jobs)
+    assert opened == ["cdnlogs", "sessions"]
+    assert started == [(1, "/o/cdnlogs", "/c/cdnlogs", None, "cdnlogs"), (2, "/o/sessions", "/c/sessions", None, "sessions")]
+
+
 def test_fanout_rejects_unknown_topic(spark, tmp_path):
     src = parquet_stream(spark, str(tmp_path))
     with pytest.raises(ValueError):
