@@ -11,6 +11,7 @@ by nearness, are mapped to calibrated scores.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelens.llm.labelled import held_out, labelled_texts
-from edgelens.llm.lineage import extended
+from edgelens.llm.lineage import cut, extended
 from edgelens.llm.textbytes import ALPHANUMERIC, blocks, mix, texts, word_hashes
 
 BLOCK = 64
@@ -150,8 +151,9 @@ def build_index(
     )
 
 
-def calibration(votes: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of a monotone map from votes to the share of label 1 among examples with such votes."""
+    prior = (labels.sum() + 0.5) / (len(labels) + 1)
     if not len(votes):
         return np.array([0.0, 1.0]), np.array([prior, prior])
     # Pool neighbouring votes until the observed share of toxic examples never falls.
@@ -170,8 +172,8 @@ def calibration(votes: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np
 def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by its ``k`` nearest ``examples`` (doc_id, text, label).
 
-    ``examples`` must be a bounded sample: its words and index go to the driver
-    and to every task. Document frequencies are counted over all of ``docs``.
+    ``examples`` must be a bounded sample: one task indexes it, and the index goes
+    to every task. Document frequencies are counted over all of ``docs``.
     Returns the ``keep`` columns, ``score`` and ``evidence``, the ids of up to
     three nearest examples. A text that shares no word with any example, such as an
     empty or null one, gets the score of examples of that kind. Repeated rows are
@@ -191,11 +193,12 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
                 [batch.column("doc_id"), pa.array(bags, pa.binary()), batch.column("label")], ["doc_id", "bag", "label"]
             )
 
-    known = examples.select("doc_id", "text", "label").mapInArrow(distinct_words, "doc_id long, bag binary, label int")
-    rows = known.toPandas().sort_values(["doc_id", "bag"])
-    bags = [np.frombuffer(b, np.uint64).reshape(2, -1) for b in rows.pop("bag")]
-    labels = rows["label"].to_numpy(float)
-    terms, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(b[0] for b in bags)]), return_inverse=True)
+    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = [np.frombuffer(bag.as_py(), np.uint64).reshape(2, -1)[0] for batch in batches for bag in batch.column("bag")]
+        yield pa.RecordBatch.from_arrays([pa.array([np.unique(np.concatenate([np.zeros(0, np.uint64), *words])).tobytes()])], ["terms"])
+
+    known = cut(examples.select("doc_id", "text", "label").mapInArrow(distinct_words, "doc_id long, bag binary, label int"))
+    terms = np.frombuffer(known.coalesce(1).mapInArrow(vocabulary, "terms binary").first().terms, np.uint64)
     wanted = spark.sparkContext.broadcast(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,19 +219,28 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
     counted = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     counts = counted.toPandas().set_index("term")["n"]
     seen = counts.reindex(range(len(terms)), fill_value=0).to_numpy(float)
-    owner_labels = np.repeat(labels, [b.shape[1] for b in bags])
-    weights = term_weights(
-        int(counts.get(-1, 0)), seen, np.bincount(place, minlength=len(terms)),
-        np.bincount(place, owner_labels, len(terms)), labels.mean() if len(labels) else 0.0,
-    )
-    places = np.split(place, np.cumsum([b.shape[1] for b in bags])[:-1]) if bags else []
-    found = [(p, b[1].astype(np.int64)) for p, b in zip(places, bags, strict=True)]
-    built = build_index(rows["doc_id"].to_numpy(), labels, found, terms, weights)
-    index = spark.sparkContext.broadcast(built)
+    n_docs = int(counts.get(-1, 0))
+    frequency = spark.sparkContext.broadcast(seen)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((tuple(row.values()) for batch in batches for row in batch.to_pylist()), key=lambda row: row[:2])
+        bags = [np.frombuffer(row[1], np.uint64).reshape(2, -1) for row in rows]
+        found = [(np.searchsorted(wanted.value, words), n.astype(np.int64)) for words, n in bags]
+        labels = np.array([row[2] for row in rows], float)
+        held, positive = np.zeros(len(wanted.value)), np.zeros(len(wanted.value))
+        for (t, _), label in zip(found, labels, strict=True):
+            held[t] += 1
+            positive[t] += label
+        weights = term_weights(n_docs, frequency.value, held, positive, labels.mean() if len(labels) else 0.0)
+        built = build_index(np.array([row[0] for row in rows], np.int64), labels, found, wanted.value, weights)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(built)], pa.binary())], ["built"])
+
+    # The driver only passes the index on and never unpacks it.
+    index = spark.sparkContext.broadcast(bytes(known.coalesce(1).mapInArrow(fit, "built binary").first().built))
 
     def example_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The vote that each example gets from the others."""
-        known = index.value
+        known = pickle.loads(index.value)
         place = {int(i): row for row, i in enumerate(known.ids)}
         for batch in batches:
             votes = []
@@ -239,10 +251,10 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column("label")], ["vote", "label"])
 
     judged = known.mapInArrow(example_votes, "vote double, label int").toPandas()
-    at, share = calibration(judged["vote"].to_numpy(float), judged["label"].to_numpy(float), built.prior)
+    at, share = calibration(judged["vote"].to_numpy(float), judged["label"].to_numpy(float))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = index.value
+        known = pickle.loads(index.value)
         for batch in batches:
             data, offsets = texts(batch.column("text"))
             votes, evidence = [], []
