@@ -5,7 +5,8 @@ of the log-probabilities scores the document. Words are first reduced to a fixed
 number of classes: the corpus' most frequent words have their own, all others
 share classes by their ending. That bounds the number of distinct contexts, so
 the network learns from exact counts over the whole corpus, and each prediction
-is computed once and then looked up.
+is computed once and then looked up. A word's probability is that of its class
+times its exact share of the class, so rare words are told apart as well.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgelens.llm.textbytes import blocks, prefix_hashes, texts, window_hashes, word_bounds
@@ -24,11 +25,16 @@ EDGE = 0  # the class on either side of a text
 
 
 class Vocabulary(NamedTuple):
-    """Sorted hashes of the frequent words with their classes, and the number of classes."""
+    """Sorted hashes of the frequent words with their classes, and the number of classes.
+
+    ``common`` has the sorted hashes of these and further words, and ``counts`` how often each occurs.
+    """
 
     words: np.ndarray
     classes: np.ndarray
     size: int
+    common: np.ndarray
+    counts: np.ndarray
 
 
 def _hashes_and_endings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,8 +43,11 @@ def _hashes_and_endings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     return window_hashes(prefix, starts, ends), window_hashes(prefix, np.maximum(starts, ends - 2), ends), at
 
 
-def word_classes(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every word, with an EDGE before and after each text, and the offsets of the texts' first words."""
+def word_classes(
+    data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class of every word, with an EDGE before and after each text, the offsets of the texts' first words,
+    and the words' hashes."""
     words, endings, at = _hashes_and_endings(data, offsets)
     own = len(vocabulary.words)
     shared = vocabulary.size - own - 1
@@ -49,11 +58,12 @@ def word_classes(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary)
     starts = at[:-1] + 2 * np.arange(len(at) - 1) + 1
     padded = np.full(len(words) + 2 * (len(at) - 1), EDGE)
     padded[np.arange(len(words)) + 2 * np.repeat(np.arange(len(at) - 1), np.diff(at)) + 1] = out
-    return padded, np.append(starts, len(padded) + 1)
+    return padded, np.append(starts, len(padded) + 1), words
 
 
-def frequent_words(docs: DataFrame, own: int, size: int) -> Vocabulary:
-    """Give the ``own`` most frequent words of all texts a class each; ties go to the smaller hash."""
+def frequent_words(docs: DataFrame, own: int, size: int, common: int) -> Vocabulary:
+    """Give the ``own`` most frequent words of all texts a class each, and count the ``common`` most frequent ones;
+    ties go to the smaller hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,12 +81,12 @@ def frequent_words(docs: DataFrame, own: int, size: int) -> Vocabulary:
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "word")
-        .limit(own)
+        .limit(max(own, common))
         .toPandas()
     )
     words = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return Vocabulary(words[order], order + 1, size)
+    order, all_words = np.argsort(words[:own]), np.argsort(words)
+    return Vocabulary(words[order], order + 1, size, words[all_words], top["n"].to_numpy(np.int64)[all_words])
 
 
 def window_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -89,7 +99,7 @@ def window_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         for batch in batches:
             data, offsets = texts(batch.column(0))
             for i, j in blocks(offsets, 4 << 20):
-                c, starts = word_classes(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], shared.value)
+                c, starts, _ = word_classes(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], shared.value)
                 cell = _cells(c, starts, size)
                 total += np.bincount(cell, minlength=size**3)
         seen = np.flatnonzero(total)
@@ -156,34 +166,69 @@ def fit_network(counts: np.ndarray, width: int = 16, hidden: int = 64, steps: in
     return np.concatenate(out).astype(np.float32).reshape(size, size, size)
 
 
-def score_likelihood(docs: DataFrame, own: int = 96, size: int = 128) -> DataFrame:
+def _rare_words(rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of row and word, and how often each occurs."""
+    order = np.lexsort((words, rows))
+    rows, words = rows[order], words[order]
+    first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (words[1:] != words[:-1]))[: len(rows)])
+    return rows[first], words[first], np.diff(np.append(first, len(rows)))
+
+
+def score_likelihood(docs: DataFrame, own: int = 96, size: int = 128, common: int = 1 << 12) -> DataFrame:
     """Pseudo-log-likelihood of every row of ``docs`` (doc_id, text).
 
     Vocabulary and network are learned from all the rows themselves; what goes
-    to the driver is bounded by ``size`` cubed counts. Returns doc_id,
+    to the driver is bounded by ``size`` cubed counts and ``common`` words.
+    The counts of all other words meet the rows that hold them in a shuffle, so
+    ``common`` decides where a word is looked up, not its score. Returns doc_id,
     ``n_tokens``, ``log_likelihood`` (the sum over all words) and
     ``mean_log_likelihood``. A text without words, such as an empty or null
     one, has the sum 0 and a null mean. Repeated rows are kept.
     """
-    vocabulary = frequent_words(docs, own, size)
-    table = fit_network(window_counts(docs, vocabulary)).ravel()
+    vocabulary = frequent_words(docs, own, size, common)
+    counts = window_counts(docs, vocabulary)
+    # A word's count is added to this, which makes it the word's share of its class.
+    table = (fit_network(counts) - np.log(np.maximum(counts.sum((0, 1)), 1))).astype(np.float32).ravel()
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logp = shared.value
+        log_counts = np.log(known.counts)
+        names = ["row", "doc_id", "n_tokens", "s", "word", "n"]
         for batch in batches:
             data, offsets = texts(batch.column("text"))
-            n, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            ids, row = batch.column("doc_id"), batch.column("row").to_numpy()
             for i, j in blocks(offsets):
-                c, starts = word_classes(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], known)
-                n[i:j] = np.diff(starts) - 2
-                rows = np.repeat(np.arange(j - i), n[i:j])
-                total[i:j] = np.bincount(rows, logp[_cells(c, starts, known.size)], j - i)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(total)], ["doc_id", "n", "s"])
-
+                c, starts, words = word_classes(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], known)
+                n = np.diff(starts) - 2
+                at = np.repeat(np.arange(j - i), n)
+                value = logp[_cells(c, starts, known.size)].astype(np.float64)
+                rare = np.ones(len(words), bool)
+                if len(known.common):
+                    place = np.minimum(np.searchsorted(known.common, words), len(known.common) - 1)
+                    rare = known.common[place] != words
+                    value += np.where(rare, 0, log_counts[place])
+                # One row per text, which counts no word and is dealt out by its number, and one per rare word in it.
+                total = np.bincount(at, value, j - i)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[i:j]), ids[i:j], pa.array(n), pa.array(total), pa.array(row[i:j]),
+                     pa.array(np.zeros(j - i, np.int64))], names
+                )
+                at, words, times = _rare_words(at[rare], words[rare])
+                none = np.zeros(len(at), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[i + at]), ids.take(pa.array(i + at)), pa.array(none), pa.array(none.astype(np.float64)),
+                     pa.array(words.view(np.int64)), pa.array(times)], names
+                )
+
+    count = F.sum("n").over(Window.partitionBy("word"))
     return (
-        docs.select("doc_id", "text")
-        .mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+        .mapInArrow(score, "row long, doc_id long, n_tokens long, s double, word long, n long")
+        .withColumn("s", F.col("s") + F.when(F.col("n") > 0, F.col("n") * F.ln(count)).otherwise(0))
+        .groupBy("row", "doc_id")
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("s").alias("log_likelihood"))
+        .drop("row")
         .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
     )
 

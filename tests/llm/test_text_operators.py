@@ -1,6 +1,7 @@
 """Operators on text against brute-force versions, on small made-up rows that include odd ones."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -191,3 +192,12 @@ def test_likelihood_prefers_usual_order(docs_of):
     rows = likelihood.score_likelihood(docs_of(texts), own=10, size=16).orderBy("doc_id").collect()
     assert len(rows) == len(texts) and rows[0].mean_log_likelihood > rows[30].mean_log_likelihood
     assert rows[31].n_tokens == 0 and rows[31].log_likelihood == 0 and rows[31].mean_log_likelihood is None
+
+
+def test_likelihood_tells_rare_words_of_one_class_apart(docs_of):
+    # Made up for the test: both words end alike, so they share a class.
+    texts = ["the morning ran"] * 6 + ["the evening ran"] * 2 + ["the the ran ran"] * 5 + [None]
+    for common in (0, 1 << 12):
+        rows = likelihood.score_likelihood(docs_of(texts), own=2, size=5, common=common).orderBy("doc_id").collect()
+        assert [r.n_tokens for r in rows] == [3] * 8 + [4] * 5 + [0]
+        assert abs(rows[0].log_likelihood - rows[6].log_likelihood - math.log(6 / 2)) < 1e-4
