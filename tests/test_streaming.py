@@ -7,8 +7,9 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from edgelens.operators import lookup_cache
 from edgelens.sources.messages import parquet_stream
-from edgelens.streaming import quality, sessions
+from edgelens.streaming import lookup, quality, sessions, views
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 6, 14, 0, 0, tzinfo=UTC)
@@ -179,3 +180,37 @@ def test_running_sessions_stay_open_and_keep_earlier_uses_of_an_id(spark, tmp_pa
                  for r in sessions.current_sessions(spark, out).collect())
     assert got == [("a", 300, 2, "open"), ("a", 600, 2, "close"), ("b", 3600, 1, "timeout"),
                    ("c", 3600, 1, "timeout"), ("d", 0, 1, "open")]
+
+
+def test_triggers_keep_at_most_one_state_partition_per_core(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made-up log records.
+    _write_batches(spark, tmp_path / "in", [[json.dumps(_cdn(_ts(0, 5)))], [json.dumps(_cdn(_ts(3, 5)))]])
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        source = parquet_stream(spark, str(tmp_path / "in"))
+        for name, start in {"quality": quality.start_quality_stream, "views": views.start_views_stream}.items():
+            query = start(source, f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint")
+            query.awaitTermination()
+            assert {s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]} == {cores}
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_lookup_requests_are_planned_once_for_all_triggers(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made-up log records.
+    _write_batches(spark, tmp_path / "in", [[json.dumps(_cdn(_ts(i, 5)))] for i in range(3)])
+    planned = []
+
+    def requests(messages):
+        planned.append(messages.isStreaming)
+        return lookup.owners_requested(messages)
+
+    source = lookup_cache.directory_source(spark.createDataFrame([(OWNER, "One")], "owner_id string, owner_name string"))
+    stream = parquet_stream(spark, str(tmp_path / "in"))
+    lookup.start_cache_stream(stream, requests, source, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert planned == [True]
+    assert [(r.key, r.value, r.failed) for r in lookup.read_cache(spark, f"{tmp_path}/out").collect()] == [(OWNER, "One", False)]
