@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from edgelens.operators import lookup_cache
 from edgelens.sources.messages import parquet_stream
-from edgelens.streaming import lookup, quality, sessions, views
+from edgelens.streaming import lookup, quality, sessions, state_store, views
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 6, 14, 0, 0, tzinfo=UTC)
@@ -199,6 +199,16 @@ def test_triggers_keep_at_most_one_state_partition_per_core(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_files_on_a_local_disk_are_put_in_place_by_a_plain_rename(spark, tmp_path):
+    before = spark.conf.get(state_store.WRITER, None)
+    with state_store.rocksdb_state(spark, f"{tmp_path}/out", f"file://{tmp_path}/checkpoint"):
+        assert spark.conf.get(state_store.WRITER) == state_store.PLAIN_RENAME
+    assert spark.conf.get(state_store.WRITER, None) == before
+    # One folder elsewhere is enough to keep Spark's own way.
+    with state_store.rocksdb_state(spark, f"{tmp_path}/out", "hdfs://elsewhere/checkpoint"):
+        assert spark.conf.get(state_store.WRITER, None) == before
+
+
 def test_lookup_requests_are_planned_once_for_all_triggers(spark, tmp_path):
     (tmp_path / "in").mkdir()
     # Made-up log records.
