@@ -209,6 +209,19 @@ def test_files_on_a_local_disk_are_put_in_place_by_a_plain_rename(spark, tmp_pat
         assert spark.conf.get(state_store.WRITER, None) == before
 
 
+def test_session_and_quality_streams_rename_plainly(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made-up log record.
+    _write_batches(spark, tmp_path / "in", [[json.dumps(_cdn(_ts(0, 5)))]])
+    source = parquet_stream(spark, str(tmp_path / "in"))
+    starts = {"live": sessions.start_session_updates}
+    for name, start in starts.items():
+        query = start(source, f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint")
+        query.awaitTermination()
+        used = query._jsq.streamingQuery().sparkSessionForStream().conf().get(state_store.WRITER)
+        assert used == state_store.PLAIN_RENAME, name
+
+
 def test_lookup_requests_are_planned_once_for_all_triggers(spark, tmp_path):
     (tmp_path / "in").mkdir()
     # Made-up log records.
