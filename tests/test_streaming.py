@@ -214,7 +214,7 @@ def test_session_and_quality_streams_rename_plainly(spark, tmp_path):
     # Made-up log record.
     _write_batches(spark, tmp_path / "in", [[json.dumps(_cdn(_ts(0, 5)))]])
     source = parquet_stream(spark, str(tmp_path / "in"))
-    starts = {"final": sessions.start_sessionize_stream, "live": sessions.start_session_updates}
+    starts = {"quality": quality.start_quality_stream, "final": sessions.start_sessionize_stream, "live": sessions.start_session_updates}
     for name, start in starts.items():
         query = start(source, f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint")
         query.awaitTermination()
