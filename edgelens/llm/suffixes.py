@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgelens.llm.lineage import cut, extended
+from edgelens.llm.lineage import extended, stored
 from edgelens.llm.textbytes import blocks, mix, prefix_hashes, rolling_hashes, texts, window_hashes
 
 LENGTH, ANCHOR = 200, 32
@@ -307,7 +307,7 @@ def removal_digest(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return with_spans(docs, cut(repeated_passages(docs)), ["doc_id"]).mapInArrow(digest, schema)
+    return with_spans(docs, stored(repeated_passages(docs)), ["doc_id"]).mapInArrow(digest, schema)
 
 
 def _boundary(text: bytes, at: int, step: int) -> int:
@@ -335,7 +335,7 @@ def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
             stripped = pa.array(out, pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), stripped], [*keep, "stripped"])
 
-    spans = with_spans(docs, cut(repeated_passages(docs)), keep)
+    spans = with_spans(docs, stored(repeated_passages(docs)), keep)
     return spans.mapInArrow(strip, extended(docs, keep, "stripped string"))
 
 

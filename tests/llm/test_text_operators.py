@@ -1,15 +1,18 @@
 """Operators on text against brute-force versions, on small made-up rows that include odd ones."""
 
+import glob
 import hashlib
 import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from edgelens.llm import benchmarks, likelihood, neardup, suffixes, textbytes, tokencounts
+from edgelens.llm import benchmarks, likelihood, lineage, neardup, suffixes, textbytes, tokencounts
 from edgelens.llm.components import components
 
 random.seed(5)
@@ -201,3 +204,19 @@ def test_likelihood_tells_rare_words_of_one_class_apart(docs_of):
         rows = likelihood.score_likelihood(docs_of(texts), own=2, size=5, common=common).orderBy("doc_id").collect()
         assert [r.n_tokens for r in rows] == [3] * 8 + [4] * 5 + [0]
         assert abs(rows[0].log_likelihood - rows[6].log_likelihood - math.log(6 / 2)) < 1e-4
+
+
+def test_shuffled_data_goes_once_its_result_is_stored(spark):
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    folders = list(env.blockManager().diskBlockManager().localDirsString())
+
+    def shuffled():
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = shuffled()
+    kept = lineage.stored(spark.range(1000).repartition(4, "id").groupBy((F.col("id") % 3).alias("k")).count())
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert sorted(tuple(r) for r in kept.collect()) == [(0, 334), (1, 333), (2, 333)]
