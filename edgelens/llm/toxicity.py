@@ -216,11 +216,18 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
                 [pa.array(np.append(part, -1)), pa.array(np.append(total[part], 0 if i else n))], ["term", "n"]
             )
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The number of documents, which has the term -1, comes last.
+        total = np.zeros(len(wanted.value) + 1, np.int64)
+        for batch in batches:
+            total[batch.column("term").to_numpy()] = batch.column("n").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["seen"])
+
     counted = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    counts = counted.toPandas().set_index("term")["n"]
-    seen = counts.reindex(range(len(terms)), fill_value=0).to_numpy(float)
-    n_docs = int(counts.get(-1, 0))
-    frequency = spark.sparkContext.broadcast(seen)
+    # One array instead of a row per term, which would take many times the room in the driver.
+    seen = np.frombuffer(counted.repartition(1).mapInArrow(packed, "seen binary").first().seen, np.int64)
+    n_docs = int(seen[-1])
+    frequency = spark.sparkContext.broadcast(seen[:-1].astype(float))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((tuple(row.values()) for batch in batches for row in batch.to_pylist()), key=lambda row: row[:2])

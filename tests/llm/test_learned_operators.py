@@ -67,6 +67,21 @@ def test_toxicity_ties_do_not_depend_on_labels(docs_of):
         assert min(scores[i] for i in range(120)) > 0.5 > max(scores[i] for i in range(120, 420))
 
 
+def test_toxicity_counts_words_outside_the_driver(docs_of, monkeypatch):
+    docs = docs_of([prose(30) for _ in range(20)])
+    frame, sizes = type(docs), []
+    whole = frame.toPandas
+
+    def counted(self):
+        sizes.append(len(out := whole(self)))
+        return out
+
+    monkeypatch.setattr(frame, "toPandas", counted)
+    # Two examples have far more than two words.
+    assert toxicity.score_toxicity(docs, labelled(docs, [1, 0])).count() == 20
+    assert max(sizes) <= 2
+
+
 def test_toxicity_reads_very_long_texts_to_the_end(docs_of):
     texts = [prose(60, ["vile", "dumb"] if i % 3 == 0 else ()) for i in range(150)]
     long = ["fine " * 300_000 + "vile dumb " * 40_000, "fine " * 400_000]
