@@ -12,6 +12,7 @@ by nearness, are mapped to calibrated scores.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgelens.llm.labelled import held_out, labelled_texts
-from edgelens.llm.lineage import cut, extended
+from edgelens.llm.lineage import cut, extended, only_value
 from edgelens.llm.textbytes import ALPHANUMERIC, blocks, mix, texts, word_hashes
 
 BLOCK = 64
@@ -198,7 +199,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
         yield pa.RecordBatch.from_arrays([pa.array([np.unique(np.concatenate([np.zeros(0, np.uint64), *words])).tobytes()])], ["terms"])
 
     known = cut(examples.select("doc_id", "text", "label").mapInArrow(distinct_words, "doc_id long, bag binary, label int"))
-    terms = np.frombuffer(known.coalesce(1).mapInArrow(vocabulary, "terms binary").first().terms, np.uint64)
+    terms = np.frombuffer(only_value(known.coalesce(1).mapInArrow(vocabulary, "terms binary")), np.uint64)
     wanted = spark.sparkContext.broadcast(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +226,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
 
     counted = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     # One array instead of a row per term, which would take many times the room in the driver.
-    seen = np.frombuffer(counted.repartition(1).mapInArrow(packed, "seen binary").first().seen, np.int64)
+    seen = np.frombuffer(only_value(counted.repartition(1).mapInArrow(packed, "seen binary")), np.int64)
     n_docs = int(seen[-1])
     frequency = spark.sparkContext.broadcast(seen[:-1].astype(float))
 
@@ -240,14 +241,19 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
             positive[t] += label
         weights = term_weights(n_docs, frequency.value, held, positive, labels.mean() if len(labels) else 0.0)
         built = build_index(np.array([row[0] for row in rows], np.int64), labels, found, wanted.value, weights)
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(built)], pa.binary())], ["built"])
+        # Every task has the terms already.
+        small = zlib.compress(pickle.dumps(built._replace(terms=None)), 1)
+        yield pa.RecordBatch.from_arrays([pa.array([small], pa.binary())], ["built"])
 
     # The driver only passes the index on and never unpacks it.
-    index = spark.sparkContext.broadcast(bytes(known.coalesce(1).mapInArrow(fit, "built binary").first().built))
+    index = spark.sparkContext.broadcast(only_value(known.coalesce(1).mapInArrow(fit, "built binary")))
+
+    def unpacked() -> ExampleIndex:
+        return pickle.loads(zlib.decompress(index.value))._replace(terms=wanted.value)
 
     def example_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The vote that each example gets from the others."""
-        known = pickle.loads(index.value)
+        known = unpacked()
         place = {int(i): row for row, i in enumerate(known.ids)}
         for batch in batches:
             votes = []
@@ -261,7 +267,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, keep: Sequ
     at, share = calibration(judged["vote"].to_numpy(float), judged["label"].to_numpy(float))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pickle.loads(index.value)
+        known = unpacked()
         for batch in batches:
             data, offsets = texts(batch.column("text"))
             votes, evidence = [], []

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -82,6 +83,16 @@ def test_toxicity_counts_words_outside_the_driver(docs_of, monkeypatch):
     assert max(sizes) <= 2
 
 
+def test_toxicity_hands_on_a_packed_index(docs_of, monkeypatch):
+    sent = []
+    broadcast = SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
+    docs = docs_of([prose(12) for _ in range(1500)])
+    assert toxicity.score_toxicity(docs, labelled(docs, [i % 2 for i in range(1500)])).count() == 1500
+    # Most of the index is room for words that an example lacks, which must not take any on the way.
+    assert max(len(bytes(value)) for value in sent) < 1500 * 12 * 6
+
+
 def test_toxicity_reads_very_long_texts_to_the_end(docs_of):
     texts = [prose(60, ["vile", "dumb"] if i % 3 == 0 else ()) for i in range(150)]
     long = ["fine " * 300_000 + "vile dumb " * 40_000, "fine " * 400_000]
